@@ -17,9 +17,10 @@ from seatwise.sources.tables import Tables
 
 OFFERING_KEY = ["course_id", "term_code"]
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
-_NULL_STR = F.lit(None).cast("string")
-_NULL_INT = F.lit(None).cast("int")
-_NULL_LONG = F.lit(None).cast("bigint")
+
+
+def _null(type_name: str) -> F.Column:
+    return F.lit(None).cast(type_name)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -116,7 +117,7 @@ def _bad_offering(name, instructor, capacity):
 def offering_violations(offerings: DataFrame, course_feed: DataFrame) -> DataFrame:
     """Offerings with an empty title or instructor, or capacity below one."""
     stored = offerings.filter(_bad_offering(F.col("name"), F.col("instructor"), F.col("capacity"))).select(
-        F.lit("stored").alias("source"), _NULL_STR.alias("file_name"), _NULL_LONG.alias("line_no"),
+        F.lit("stored").alias("source"), _null("string").alias("file_name"), _null("bigint").alias("line_no"),
         "course_id", "term_code")
     feed = course_feed.filter(_bad_offering(F.col("name"), F.col("instructor"), F.col("capacity"))).select(
         F.lit("course_feed").alias("source"), "file_name", "line_no", "course_id", "term_code")
@@ -126,7 +127,7 @@ def offering_violations(offerings: DataFrame, course_feed: DataFrame) -> DataFra
 def self_prereq_violations(prerequisites: DataFrame, course_feed: DataFrame) -> DataFrame:
     """Courses listed as their own prerequisite, stored or in the feed."""
     stored = prerequisites.filter(F.col("prereq") == F.col("course_id")).select(
-        F.lit("stored").alias("source"), _NULL_STR.alias("file_name"), _NULL_LONG.alias("line_no"),
+        F.lit("stored").alias("source"), _null("string").alias("file_name"), _null("bigint").alias("line_no"),
         "course_id", "term_code")
     feed = (course_feed.select("file_name", "line_no", "course_id", "term_code",
                                F.explode("prereqs").alias("prereq"))
@@ -139,8 +140,8 @@ def prereq_not_offered(prerequisites: DataFrame, offerings: DataFrame, course_fe
     """Prerequisite edges whose required course has no offering in any term."""
     offered = offerings.select(F.col("course_id").alias("prereq")).distinct()
     stored = (prerequisites.join(offered, "prereq", "left_anti")
-              .select(F.lit("stored").alias("source"), _NULL_STR.alias("file_name"),
-                      _NULL_LONG.alias("line_no"), "prereq", "course_id", "term_code"))
+              .select(F.lit("stored").alias("source"), _null("string").alias("file_name"),
+                      _null("bigint").alias("line_no"), "prereq", "course_id", "term_code"))
     elements = course_feed.select("file_name", "line_no", "course_id", "term_code",
                                   F.explode("prereqs").alias("prereq"))
     feed = (elements.join(offered, "prereq", "left_anti")
@@ -176,10 +177,10 @@ def foreign_key_violations(raw_tables: dict[str, DataFrame]) -> DataFrame:
                 ["course_id", "term_code", "student_id", "prereq"]}
         return df.select(
             F.lit(table).alias("table_name"), F.lit(reason).alias("reason"),
-            (cols["course_id"] if cols["course_id"] is not None else _NULL_STR).alias("course_id"),
-            (cols["term_code"] if cols["term_code"] is not None else _NULL_INT).alias("term_code"),
-            (cols["student_id"] if cols["student_id"] is not None else _NULL_STR).alias("student_id"),
-            (cols["prereq"] if cols["prereq"] is not None else _NULL_STR).alias("prereq"))
+            (cols["course_id"] if cols["course_id"] is not None else _null("string")).alias("course_id"),
+            (cols["term_code"] if cols["term_code"] is not None else _null("int")).alias("term_code"),
+            (cols["student_id"] if cols["student_id"] is not None else _null("string")).alias("student_id"),
+            (cols["prereq"] if cols["prereq"] is not None else _null("string")).alias("prereq"))
 
     parts = [
         shape(raw_tables["course_offerings"].filter(F.col("course_id").isNotNull())
@@ -202,8 +203,8 @@ def foreign_key_violations(raw_tables: dict[str, DataFrame]) -> DataFrame:
 def grade_range_violations(enrollments: DataFrame, grade_lines: DataFrame) -> DataFrame:
     """Grades outside 0..100, stored or among numeric grade-feed texts."""
     stored = (enrollments.filter(F.col("grade").isNotNull() & ~F.col("grade").between(0, 100))
-              .select(F.lit("stored").alias("source"), _NULL_STR.alias("file_name"),
-                      _NULL_LONG.alias("line_no"), "course_id", "term_code", "student_id", "grade"))
+              .select(F.lit("stored").alias("source"), _null("string").alias("file_name"),
+                      _null("bigint").alias("line_no"), "course_id", "term_code", "student_id", "grade"))
     feed = (grade_lines.filter(F.col("is_number") & ~F.coalesce(F.col("grade").between(0, 100), F.lit(False)))
             .select(F.lit("grade_feed").alias("source"), "file_name", "line_no", "course_id",
                     "term_code", "student_id", "grade"))
