@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise import schemas
+from seatwise.functions import ordered_pass
 from seatwise.functions.fields import cut_trailing_spaces, field, too_long
 from seatwise.operators.students import Registration, register_students
 from seatwise.session import materialize
@@ -65,60 +66,6 @@ class AddDropRun:
     requests: DataFrame       # parsed requests with their keys and outcome
 
 
-def decide_in_order(batches):
-    """Decide capacity-bound offerings one request at a time.
-
-    Input rows arrive sorted by (key_course, term_code, seq) within the
-    partition, so each offering's requests are contiguous.  The state kept
-    is the offering's head count and the students whose seat changed.
-    """
-    import pandas as pd
-
-    current = None
-    present: dict = {}
-    count = 0
-    cap = None
-    for pdf in batches:
-        statuses = []
-        reasons = []
-        cols = zip(pdf["key_course"], pdf["term_code"], pdf["key_student"], pdf["is_add"],
-                   pdf["stored_present"], pdf["stored_graded"], pdf["capacity"], pdf["c0"])
-        for course, term, student, is_add, stored_present, stored_graded, capacity, c0 in cols:
-            if (course, term) != current:
-                current = (course, term)
-                present = {}
-                count = int(c0)
-                cap = None if pd.isna(capacity) else int(capacity)
-            here = present.get(student)
-            if here is None:
-                here = bool(stored_present)
-            if is_add:
-                if here:
-                    statuses.append("rejected")
-                    reasons.append("ALREADY_ENROLLED")
-                elif cap is not None and count + 1 > cap:
-                    statuses.append("rejected")
-                    reasons.append("OVER_CAPACITY")
-                else:
-                    statuses.append("applied")
-                    reasons.append(None)
-                    present[student] = True
-                    count += 1
-            else:
-                if not here:
-                    statuses.append("noop")
-                    reasons.append("NOT_FOUND")
-                elif stored_graded:
-                    statuses.append("noop")
-                    reasons.append("GRADED")
-                else:
-                    statuses.append("applied")
-                    reasons.append(None)
-                    present[student] = False
-                    count -= 1
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "status": statuses, "reason": reasons})
-
-
 def _decide_unbound(events: DataFrame) -> DataFrame:
     """Decide requests of offerings whose seat limit cannot bind."""
     w = Window.partitionBy(*KEY).orderBy("seq")
@@ -137,12 +84,13 @@ def _decide_unbound(events: DataFrame) -> DataFrame:
 
 
 def _decide_bound(events: DataFrame) -> DataFrame:
+    ordered_pass.ship_with_tasks()
     n_parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return (events.select("key_course", "term_code", "key_student", "seq", "is_add", "stored_present",
                           "stored_graded", "capacity", "c0")
             .repartition(n_parts, "key_course", "term_code")
             .sortWithinPartitions("key_course", "term_code", "seq")
-            .mapInPandas(decide_in_order, _DECISION_SCHEMA))
+            .mapInPandas(ordered_pass.decide_in_order, _DECISION_SCHEMA))
 
 
 def _presence_intervals(events: DataFrame, decisions: DataFrame, stored_t: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise import schemas
-from seatwise.operators import analytics, checks, maintenance
+from seatwise.operators import analytics, checks, forecast, graph, maintenance
 from seatwise.operators.add_drop import OUTCOME_COLUMNS, apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades
 from seatwise.operators.students import register_students
-from seatwise.plans import reports, text_reports
+from seatwise.plans import cycle, reports, text_reports
 from seatwise.sources import feeds
 from seatwise.sources.tables import load_tables, read_table, table_path
 
@@ -271,3 +271,41 @@ def update_key_cascade(spark: SparkSession, root: str, old_id: str = "V00000003"
                        new_id: str = "V00999999") -> DataFrame:
     t = load_tables(spark, root)
     return maintenance.rename_student(t.students, t.enrollments, old_id, new_id).enrollments
+
+
+# --- graph, forecasts and composite jobs -------------------------------------
+
+def prereq_closure(spark: SparkSession, root: str) -> DataFrame:
+    return graph.prereq_closure(read_table(spark, root, "prerequisites"))
+
+
+def prereq_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return graph.prereq_cycles(read_table(spark, root, "prerequisites"))
+
+
+def pass_prediction(spark: SparkSession, root: str, term_code: int = 202605) -> DataFrame:
+    return forecast.pass_prediction(load_tables(spark, root), term_code)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.demand_forecast(load_tables(spark, root))
+
+
+def registration_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return cycle.registration_cycle(spark, root)
+
+
+def apply_add_drop_atomic(spark: SparkSession, root: str) -> DataFrame:
+    return cycle.apply_add_drop_atomic(spark, root)
+
+
+def enrollment_changes(spark: SparkSession, root: str) -> DataFrame:
+    return cycle.enrollment_changes(spark, root)
+
+
+def reject_log(spark: SparkSession, root: str) -> DataFrame:
+    return cycle.reject_log(spark, root)
+
+
+def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:
+    return cycle.waitlist_demand(spark, root)
