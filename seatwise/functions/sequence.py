@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from seatwise.session import materialize, shuffle_partitions
 
 
-def with_sequence(df: DataFrame, order_cols: list[str], name: str = "seq") -> DataFrame:
-    """Add ``name``: the 1-based rank of each row by ``order_cols``.
+def with_sequence(df: DataFrame, order_cols: list[str], name: str = "seq", offset: int = 0) -> DataFrame:
+    """Add ``name``: ``offset`` plus the 1-based rank of each row by ``order_cols``.
 
     The ordering key must be unique.  The numbering is computed once and
     checkpointed, so retries and later reads always see the same numbers.
@@ -34,5 +34,5 @@ def with_sequence(df: DataFrame, order_cols: list[str], name: str = "seq") -> Da
         "_seq_offset",
         F.sum("_seq_n").over(Window.orderBy("_seq_part")) - F.col("_seq_n"))
     return (ranged.join(F.broadcast(parts), "_seq_part")
-            .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") - F.col("_seq_first") + 1)
+            .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") - F.col("_seq_first") + 1 + F.lit(offset))
             .drop("_seq_part", "_seq_pos", "_seq_n", "_seq_first", "_seq_offset"))

@@ -110,15 +110,18 @@ def _presence_intervals(events: DataFrame, decisions: DataFrame, stored_t: DataF
     return kept.unionByName(added)
 
 
-def apply_add_drop(tables: Tables, lines: DataFrame) -> AddDropRun:
-    """Apply an add/drop feed (raw lines, copies removed) in order."""
+def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> AddDropRun:
+    """Apply an add/drop feed (raw lines, copies removed) in order.
+
+    ``seq_offset`` continues the numbering of an earlier run (incremental loads).
+    """
     split = split_lines(lines).filter(~F.col("is_empty") & F.col("cut_off"))
     cut_rows = split.select(
         "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), field(F.col("fields"), 1).alias("op"),
         F.lit("rejected").alias("status"),
         F.when(F.col("n_fields") < 4, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
 
-    requests = parse_add_drop_lines(lines)
+    requests = parse_add_drop_lines(lines, seq_offset)
     registration = register_students(tables.students, requests)
     students = registration.students
 

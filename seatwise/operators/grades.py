@@ -52,12 +52,12 @@ def apply_grade_updates(enrollments: DataFrame, judged: DataFrame) -> DataFrame:
                     F.when(F.col("updated"), F.col("new_grade")).otherwise(F.col("grade")).alias("grade")))
 
 
-def apply_grades(enrollments: DataFrame, lines: DataFrame) -> GradeLoad:
+def apply_grades(enrollments: DataFrame, lines: DataFrame, seq_offset: int = 0) -> GradeLoad:
     """Apply a grade feed (raw lines, copies removed) to ``enrollments``."""
     split = split_lines(lines).filter(~F.col("is_empty") & F.col("cut_off"))
     cut_rows = split.select(
         "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), F.lit("rejected").alias("status"),
         F.when(F.col("n_fields") < 4, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
-    judged = judge_grade_lines(parse_grade_lines(lines), enrollments)
+    judged = judge_grade_lines(parse_grade_lines(lines, seq_offset), enrollments)
     outcomes = cut_rows.unionByName(judged.select("file_name", "line_no", "seq", "status", "reason"))
     return GradeLoad(enrollments=apply_grade_updates(enrollments, judged), outcomes=outcomes)

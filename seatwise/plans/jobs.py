@@ -21,6 +21,7 @@ from seatwise.operators.students import register_students
 from seatwise.plans import cycle, reports, text_reports
 from seatwise.sources import feeds
 from seatwise.sources.tables import load_tables, read_table, table_path
+from seatwise.streaming import incremental
 
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
 
@@ -309,3 +310,25 @@ def reject_log(spark: SparkSession, root: str) -> DataFrame:
 
 def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:
     return cycle.waitlist_demand(spark, root)
+
+
+# --- streaming ----------------------------------------------------------------
+
+def apply_add_drop_incremental(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.apply_add_drop_incremental(spark, root)
+
+
+def apply_grade_feed_incremental(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.apply_grade_feed_incremental(spark, root)
+
+
+def request_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.request_counts_hourly(spark, root)
+
+
+def request_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.request_counts_with_watermark(spark, root)
+
+
+def live_seat_counts(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.live_seat_counts(spark, root)

@@ -8,6 +8,8 @@ file system path so that a lost executor never loses a checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -41,9 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it in the checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, store it as a Parquet table in the checkpoint
+    folder and read it back, which cuts its lineage.
+
+    A Parquet table is columnar and compressed, so writing and re-reading it
+    is much cheaper than an RDD checkpoint of serialized rows; a new folder
+    is used every time, so a retried job never reads a half-written one.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -32,6 +32,23 @@ SEQ_ORDER = ["received_at", "file_name", "line_no"]
 MIN_FIELDS = 4
 
 
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed feed read as a stream of new files (explicit schema).
+
+    ``path`` is the feed's folder of landed Parquet files; a single file
+    ``<folder>/<feed>.parquet`` is read through its folder with a file filter.
+    """
+    from seatwise.sources.fs import is_dir
+
+    reader = spark.readStream.schema(schemas.FEED_LINES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Read a landed feed with its explicit schema; repeated copies count once."""
     raw = spark.read.schema(schemas.FEED_LINES).parquet(table_path(root, feed))
@@ -65,13 +82,13 @@ def readable_lines(lines: DataFrame) -> DataFrame:
     return split.filter(~F.col("is_empty") & ~F.col("cut_off"))
 
 
-def _sequenced(lines: DataFrame) -> DataFrame:
-    return with_sequence(readable_lines(lines), SEQ_ORDER, "seq")
+def _sequenced(lines: DataFrame, offset: int = 0) -> DataFrame:
+    return with_sequence(readable_lines(lines), SEQ_ORDER, "seq", offset)
 
 
-def parse_course_lines(lines: DataFrame) -> DataFrame:
+def parse_course_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
     """Typed catalog records with their prerequisite lists."""
-    seq = _sequenced(lines)
+    seq = _sequenced(lines, seq_offset)
     fields = F.col("fields")
     raw_term = field(fields, 3)
     raw_capacity = field(fields, 5)
@@ -89,9 +106,9 @@ def parse_course_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_add_drop_lines(lines: DataFrame) -> DataFrame:
+def parse_add_drop_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
     """Typed, ordered add/drop requests."""
-    seq = _sequenced(lines)
+    seq = _sequenced(lines, seq_offset)
     fields = F.col("fields")
     op = field(fields, 1)
     raw_term = field(fields, 5)
@@ -118,9 +135,9 @@ def grade_value(raw_grade):
     return grade, grade_ok
 
 
-def parse_grade_lines(lines: DataFrame) -> DataFrame:
+def parse_grade_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
     """Typed, ordered grade lines with the validity of each grade text."""
-    seq = _sequenced(lines)
+    seq = _sequenced(lines, seq_offset)
     fields = F.col("fields")
     raw_term = field(fields, 2)
     raw_grade = field(fields, 4)
