@@ -368,3 +368,83 @@ def name_conflicts(students: DataFrame, requests: DataFrame) -> DataFrame:
     return (joined.withColumn("names", names)
             .filter(F.size("names") >= 2)
             .select("student_id", "stored_name", "names", differing.alias("n_lines")))
+
+
+# Reference SQL (DuckDB) for the audits over the stored tables.
+
+PREREQ_LISTING_SQL = """
+SELECT course_id, term_code, prereq,
+       CAST(row_number() OVER (PARTITION BY course_id, term_code ORDER BY prereq) AS INT) AS prereq_no,
+       CAST(count(*) OVER (PARTITION BY course_id, term_code) AS BIGINT) AS n_prereqs
+FROM (SELECT DISTINCT * FROM prerequisites)
+"""
+
+AUDIT_CAPACITY_SQL = """
+SELECT o.term_code, o.course_id, o.capacity, count(*) AS enrolled, count(*) - o.capacity AS excess,
+       'OVER_CAPACITY' AS reason
+FROM (SELECT DISTINCT * FROM course_offerings) o
+JOIN enrollments e ON e.course_id = o.course_id AND e.term_code = o.term_code
+WHERE o.capacity IS NOT NULL
+GROUP BY o.term_code, o.course_id, o.capacity
+HAVING count(*) > o.capacity
+"""
+
+AUDIT_PREREQS_MET_SQL = """
+SELECT e.course_id, e.term_code, e.student_id, p.prereq, 'PREREQ_MISSING' AS reason
+FROM enrollments e
+JOIN (SELECT DISTINCT * FROM prerequisites) p ON p.course_id = e.course_id AND p.term_code = e.term_code
+WHERE NOT EXISTS (SELECT 1 FROM enrollments h
+                  WHERE h.student_id = e.student_id AND h.course_id = p.prereq
+                    AND h.term_code < e.term_code AND (h.grade IS NULL OR h.grade >= 50))
+"""
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'students' AS table_name, 'student_id' AS column_name, count(*) FILTER (WHERE student_id IS NULL) AS null_rows FROM students
+UNION ALL SELECT 'students', 'name', count(*) FILTER (WHERE name IS NULL) FROM students
+UNION ALL SELECT 'courses', 'course_id', count(*) FILTER (WHERE course_id IS NULL) FROM courses
+UNION ALL SELECT 'course_offerings', 'course_id', count(*) FILTER (WHERE course_id IS NULL) FROM course_offerings
+UNION ALL SELECT 'course_offerings', 'term_code', count(*) FILTER (WHERE term_code IS NULL) FROM course_offerings
+UNION ALL SELECT 'prerequisites', 'prereq', count(*) FILTER (WHERE prereq IS NULL) FROM prerequisites
+UNION ALL SELECT 'prerequisites', 'course_id', count(*) FILTER (WHERE course_id IS NULL) FROM prerequisites
+UNION ALL SELECT 'prerequisites', 'term_code', count(*) FILTER (WHERE term_code IS NULL) FROM prerequisites
+UNION ALL SELECT 'enrollments', 'course_id', count(*) FILTER (WHERE course_id IS NULL) FROM enrollments
+UNION ALL SELECT 'enrollments', 'term_code', count(*) FILTER (WHERE term_code IS NULL) FROM enrollments
+UNION ALL SELECT 'enrollments', 'student_id', count(*) FILTER (WHERE student_id IS NULL) FROM enrollments
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'course_offerings' AS table_name, 'NO_COURSE' AS reason, course_id, term_code,
+       CAST(NULL AS VARCHAR) AS student_id, CAST(NULL AS VARCHAR) AS prereq
+FROM course_offerings o WHERE course_id IS NOT NULL AND course_id NOT IN (SELECT course_id FROM courses WHERE course_id IS NOT NULL)
+UNION ALL
+SELECT 'prerequisites', 'NO_COURSE', course_id, term_code, NULL, prereq
+FROM prerequisites WHERE prereq IS NOT NULL AND prereq NOT IN (SELECT course_id FROM courses WHERE course_id IS NOT NULL)
+UNION ALL
+SELECT 'prerequisites', 'NO_OFFERING', course_id, term_code, NULL, prereq
+FROM prerequisites p WHERE course_id IS NOT NULL AND term_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM course_offerings o WHERE o.course_id = p.course_id AND o.term_code = p.term_code)
+UNION ALL
+SELECT 'enrollments', 'NO_OFFERING', course_id, term_code, student_id, NULL
+FROM enrollments e WHERE course_id IS NOT NULL AND term_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM course_offerings o WHERE o.course_id = e.course_id AND o.term_code = e.term_code)
+UNION ALL
+SELECT 'enrollments', 'NO_STUDENT', course_id, term_code, student_id, NULL
+FROM enrollments e WHERE student_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM students s WHERE s.student_id = e.student_id)
+"""
+
+ELIGIBLE_STUDENT_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT student_id FROM students),
+     o AS (SELECT DISTINCT course_id, term_code FROM course_offerings WHERE term_code = 202605),
+     p AS (SELECT DISTINCT prereq, course_id, term_code FROM prerequisites WHERE term_code = 202605),
+     np AS (SELECT course_id, term_code, count(*) AS n FROM p GROUP BY course_id, term_code)
+SELECT o.course_id, o.term_code, CAST(coalesce(np.n, 0) AS BIGINT) AS n_prereqs,
+       (SELECT count(*) FROM s
+        WHERE NOT EXISTS (SELECT 1 FROM enrollments e WHERE e.student_id = s.student_id
+                            AND e.course_id = o.course_id AND e.term_code = o.term_code)
+          AND NOT EXISTS (SELECT 1 FROM p WHERE p.course_id = o.course_id AND p.term_code = o.term_code
+                            AND NOT EXISTS (SELECT 1 FROM enrollments h WHERE h.student_id = s.student_id
+                                              AND h.course_id = p.prereq AND h.term_code < o.term_code
+                                              AND (h.grade IS NULL OR h.grade >= 50)))) AS eligible
+FROM o LEFT JOIN np ON o.course_id = np.course_id AND o.term_code = np.term_code
+"""

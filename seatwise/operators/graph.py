@@ -53,3 +53,20 @@ def prereq_cycles(prerequisites: DataFrame) -> DataFrame:
               .groupBy("course_id").agg(F.min("member").alias("component")))
     return (on_cycle.join(mutual, "course_id")
             .select("course_id", F.col("cycle_length").cast("int"), "component"))
+
+
+# Reference SQL (DuckDB): breadth-first closure with a recursive CTE, bounded by
+# the number of courses (no shortest chain is longer).
+PREREQ_CLOSURE_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT course_id, prereq AS required FROM prerequisites
+    WHERE course_id IS NOT NULL AND prereq IS NOT NULL),
+  bound AS (SELECT count(*) AS n FROM (SELECT course_id FROM edges UNION SELECT required FROM edges)),
+  walk(course_id, required, depth) AS (
+    SELECT course_id, required, 1 FROM edges
+    UNION
+    SELECT w.course_id, e.required, w.depth + 1
+    FROM walk w JOIN edges e ON e.course_id = w.required
+    WHERE w.depth < (SELECT n FROM bound))
+SELECT course_id, required, CAST(min(depth) AS INT) AS depth FROM walk GROUP BY course_id, required
+"""

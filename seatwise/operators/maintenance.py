@@ -74,3 +74,31 @@ def rename_student(students: DataFrame, enrollments: DataFrame, old_id: str, new
                   enrollments=enrollments.withColumn("student_id", swap).select(
                       "course_id", "term_code", "student_id", "grade"),
                   refused=None)
+
+
+# Reference SQL (DuckDB) for the maintenance jobs with their fixed parameters.
+
+DELETE_WHERE_SQL = """
+SELECT course_id, term_code, student_id, grade FROM enrollments
+WHERE NOT (coalesce(course_id = 'WRIT 100', false) AND grade IS NULL)
+"""
+
+DELETE_RESTRICT_SQL = """
+SELECT s.student_id,
+       CASE WHEN count(e.student_id) = 0 THEN 'deleted' ELSE 'rejected' END AS status,
+       CASE WHEN count(e.student_id) = 0 THEN NULL ELSE 'REFERENCED' END AS reason,
+       count(e.student_id) AS refs
+FROM (SELECT DISTINCT student_id FROM students WHERE student_id LIKE '%7') s
+LEFT JOIN enrollments e ON e.student_id = s.student_id
+GROUP BY s.student_id
+"""
+
+UPDATE_KEY_CASCADE_SQL = """
+SELECT course_id, term_code,
+       CASE WHEN student_id = 'V00000003'
+             AND EXISTS (SELECT 1 FROM students WHERE student_id = 'V00000003')
+             AND NOT EXISTS (SELECT 1 FROM students WHERE student_id = 'V00999999')
+            THEN 'V00999999' ELSE student_id END AS student_id,
+       grade
+FROM enrollments
+"""
