@@ -67,4 +67,6 @@ def decide_in_order(batches):
                     reasons.append(None)
                     present[student] = False
                     count -= 1
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "status": statuses, "reason": reasons})
+        yield pd.DataFrame({"key_course": pdf["key_course"], "term_code": pdf["term_code"],
+                            "key_student": pdf["key_student"], "is_add": pdf["is_add"],
+                            "seq": pdf["seq"].astype("int64"), "status": statuses, "reason": reasons})

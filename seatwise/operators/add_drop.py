@@ -38,6 +38,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from seatwise import schemas
 from seatwise.functions import ordered_pass
@@ -52,6 +53,10 @@ KEY = ["key_course", "term_code", "key_student"]
 OUTCOME_COLUMNS = ["file_name", "line_no", "seq", "op", "status", "reason"]
 
 _DECISION_SCHEMA = T.StructType([
+    T.StructField("key_course", T.StringType()),
+    T.StructField("term_code", T.IntegerType()),
+    T.StructField("key_student", T.StringType()),
+    T.StructField("is_add", T.BooleanType()),
     T.StructField("seq", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("reason", T.StringType()),
@@ -80,7 +85,7 @@ def _decide_unbound(events: DataFrame) -> DataFrame:
               .when(F.col("is_add"), F.lit(None).cast("string"))
               .when(~F.col("present"), F.lit("NOT_FOUND"))
               .when(F.col("stored_graded"), F.lit("GRADED")))
-    return decided.select("seq", status.alias("status"), reason.alias("reason"))
+    return decided.select(*KEY, "is_add", "seq", status.alias("status"), reason.alias("reason"))
 
 
 def _decide_bound(events: DataFrame) -> DataFrame:
@@ -93,10 +98,9 @@ def _decide_bound(events: DataFrame) -> DataFrame:
             .mapInPandas(ordered_pass.decide_in_order, _DECISION_SCHEMA))
 
 
-def _presence_intervals(events: DataFrame, decisions: DataFrame, stored_t: DataFrame) -> DataFrame:
+def _presence_intervals(decided: DataFrame, stored_t: DataFrame) -> DataFrame:
     """Seq intervals during which each key of the term exists, with its grade."""
-    applied = (events.join(decisions.filter(F.col("status") == "applied").select("seq"), "seq")
-               .select(*KEY, "seq", "is_add"))
+    applied = decided.filter(F.col("status") == "applied").select(*KEY, "seq", "is_add")
     w = Window.partitionBy(*KEY).orderBy("seq")
     added = (applied.withColumn("next_seq", F.lead("seq").over(w))
              .filter(F.col("is_add"))
@@ -181,8 +185,9 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         adds = (adds.join(unmet, "seq", "left")
                 .withColumn("prereq_ok", F.col("unmet").isNull())
                 .withColumn("eligible", F.col("prereq_ok") & F.col("has_offering") & F.col("has_student")))
-        events = adds.filter(F.col("eligible")).drop("unmet", "prereq_ok", "eligible") \
-            .unionByName(drops)
+        events = (adds.filter(F.col("eligible")).drop("unmet", "prereq_ok", "eligible")
+                  .unionByName(drops)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         stored_t = stored.filter(F.col("term_code") == term)
         c0 = stored_t.groupBy("key_course", "term_code").agg(F.count(F.lit(1)).alias("c0"))
         n_adds = (events.filter(F.col("is_add")).groupBy("key_course", "term_code")
@@ -190,13 +195,14 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         load = (c0.join(n_adds, ["key_course", "term_code"], "full_outer")
                 .select("key_course", "term_code", F.coalesce(F.col("c0"), F.lit(0)).alias("c0"),
                         F.coalesce(F.col("n_adds"), F.lit(0)).alias("n_adds")))
-        events = events.join(load, ["key_course", "term_code"], "left").fillna(0, subset=["c0", "n_adds"])
+        sized = events.join(load, ["key_course", "term_code"], "left").fillna(0, subset=["c0", "n_adds"])
         binds = F.col("capacity").isNotNull() & (F.col("c0") + F.col("n_adds") > F.col("capacity"))
-        events = materialize(events.withColumn("binds", binds))
-        decisions = (_decide_unbound(events.filter(~F.col("binds")))
-                     .unionByName(_decide_bound(events.filter(F.col("binds")))))
-        decisions = materialize(decisions)
-        intervals = materialize(_presence_intervals(events, decisions, stored_t))
+        sized = sized.withColumn("binds", binds)
+        decided = materialize(_decide_unbound(sized.filter(~F.col("binds")))
+                              .unionByName(_decide_bound(sized.filter(F.col("binds")))))
+        events.unpersist()
+        intervals = materialize(_presence_intervals(decided, stored_t))
+        decisions = decided.select("seq", "status", "reason")
 
         # Adds that cannot be accepted: ALREADY_ENROLLED if the key exists at
         # their turn, else the first failing rule.
