@@ -114,6 +114,39 @@ def _presence_intervals(decided: DataFrame, stored_t: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def _term_waves(live: DataFrame, edges: DataFrame, offerings: DataFrame, stored: DataFrame,
+                terms: list[int]) -> list[list[int]]:
+    """Group the feed's terms into waves that can be settled together.
+
+    Term t must wait for an earlier term t' when an offering of t requires a
+    course whose rows requests of t' can change (the course has an offering
+    or stored rows in t').  The dependency pairs are at most terms x terms,
+    so they are collected; consecutive terms without a dependency on each
+    other share a wave.
+    """
+    if len(terms) <= 1:
+        return [terms] if terms else []
+    keys = ["key_course", "term_code"]
+    existing = (offerings.select(*keys).unionByName(stored.select(*keys))
+                .filter(F.col("term_code").isin(terms)).distinct())
+    changeable = live.select(*keys).distinct().join(existing, keys, "left_semi")
+    needs = (edges.filter(F.col("term_code").isin(terms))
+             .select(F.col("prereq").alias("key_course"), F.col("term_code").alias("needing_term")).distinct())
+    pairs = (needs.join(changeable.withColumnRenamed("term_code", "changed_term"), "key_course")
+             .filter(F.col("changed_term") < F.col("needing_term"))
+             .select("changed_term", "needing_term").distinct().collect())
+    depends = {(r["changed_term"], r["needing_term"]) for r in pairs}
+    waves: list[list[int]] = []
+    current: list[int] = []
+    for term in terms:
+        if any((earlier, term) in depends for earlier in current):
+            waves.append(current)
+            current = []
+        current.append(term)
+    waves.append(current)
+    return waves
+
+
 def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> AddDropRun:
     """Apply an add/drop feed (raw lines, copies removed) in order.
 
@@ -172,23 +205,28 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
                                           F.lit(OPEN).alias("to_seq"), "grade"))
     decided_parts = []
     interval_parts = []
-    for term in terms:
-        reqs_t = live.filter(F.col("term_code") == term)
+    for wave in _term_waves(live, edges, offerings, stored, terms):
+        in_wave = F.col("term_code").isin(wave)
+        reqs_t = live.filter(in_wave)
         adds = reqs_t.filter(F.col("is_add"))
         drops = reqs_t.filter(~F.col("is_add"))
+        stored_t = stored.filter(in_wave)
+        # Terms of one wave never require a course whose rows another term of
+        # the wave can change, so for them the wave's stored rows stand as stored.
+        history_w = history if len(wave) == 1 else history.unionByName(as_history(
+            stored_t.select(*KEY, F.lit(0).cast("bigint").alias("from_seq"), F.lit(OPEN).alias("to_seq"), "grade")))
         pairs = (adds.select("seq", "key_student", "key_course", "term_code")
-                 .join(edges.filter(F.col("term_code") == term), ["key_course", "term_code"]))
+                 .join(edges.filter(in_wave), ["key_course", "term_code"]))
         met = ((F.col("h_student") == F.col("key_student")) & (F.col("h_course") == F.col("prereq"))
                & (F.col("h_term") < F.col("term_code"))
                & (F.col("h_from") < F.col("seq")) & (F.col("seq") < F.col("h_to")))
-        unmet = pairs.join(history, met, "left_anti").select("seq").distinct().withColumn("unmet", F.lit(True))
+        unmet = pairs.join(history_w, met, "left_anti").select("seq").distinct().withColumn("unmet", F.lit(True))
         adds = (adds.join(unmet, "seq", "left")
                 .withColumn("prereq_ok", F.col("unmet").isNull())
                 .withColumn("eligible", F.col("prereq_ok") & F.col("has_offering") & F.col("has_student")))
         events = (adds.filter(F.col("eligible")).drop("unmet", "prereq_ok", "eligible")
                   .unionByName(drops)
                   .persist(StorageLevel.MEMORY_AND_DISK))
-        stored_t = stored.filter(F.col("term_code") == term)
         c0 = stored_t.groupBy("key_course", "term_code").agg(F.count(F.lit(1)).alias("c0"))
         n_adds = (events.filter(F.col("is_add")).groupBy("key_course", "term_code")
                   .agg(F.count(F.lit(1)).alias("n_adds")))
