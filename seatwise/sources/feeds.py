@@ -197,23 +197,28 @@ def feed_cutoff_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_file_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed file: arrival, line counts, empty lines, cut-off point and copies."""
+    """Per landed file: arrival, line counts, empty lines, cut-off point and copies.
+
+    Each feed is read once: one aggregate per (file, line) removes copies and
+    counts them, and the per-file figures come from a second aggregate.
+    """
     parts = []
     for feed, label in FEED_LABELS.items():
         raw = spark.read.schema(schemas.FEED_LINES).parquet(table_path(root, feed))
-        copies = raw.groupBy("file_name", "line_no").agg(
-            (F.count(F.lit(1)) - 1).alias("extra"), F.min("received_at").alias("received_at"))
-        split = split_lines(read_feed(spark, root, feed))
+        lines = raw.groupBy("file_name", "line_no").agg(
+            F.first("line").alias("line"), F.min("received_at").alias("received_at"),
+            (F.count(F.lit(1)) - 1).alias("extra"))
+        split = split_lines(lines)
         per_file = split.groupBy("file_name").agg(
+            F.min("received_at").alias("received_at"),
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("is_empty"), 1)).alias("empty_lines"),
+            F.sum("extra").alias("copies"),
             F.first("short_line_no", ignorenulls=True).alias("short_line_no"),
             F.count(F.when(F.col("cut_off"), 1)).alias("ignored_lines"),
             F.count(F.when(~F.col("is_empty") & ~F.col("cut_off"), 1)).alias("used_lines"),
         )
-        landed = copies.groupBy("file_name").agg(
-            F.min("received_at").alias("received_at"), F.sum("extra").alias("copies"))
-        parts.append(per_file.join(landed, "file_name").withColumn("feed", F.lit(label)))
+        parts.append(per_file.withColumn("feed", F.lit(label)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -192,3 +192,90 @@ def test_load_catalog_feed(spark, data_dir, scale):
     assert got == outcomes
     got_rows = {(r.course_id, r.term_code) for r in jobs.load_catalog_feed(spark, root).collect()}
     assert got_rows == keys
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_prereq_diagnostics(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    enroll = model.read(root, "enrollments")
+    history = {}
+    for r in enroll.itertuples():
+        history.setdefault((r.student_id, r.course_id), []).append(
+            (int(r.term_code), None if r.grade != r.grade else int(r.grade)))
+    edges = {}
+    for r in model.read(root, "prerequisites").drop_duplicates().itertuples():
+        edges.setdefault((r.course_id, int(r.term_code)), []).append(r.prereq)
+    expected = {}
+    for r in parsed(root, "add_drop_feed"):
+        f = r["fields"]
+        term = model.to_int(f[4]) if len(f) > 4 else None
+        if f[0] != "ADD" or term is None:
+            continue
+        for no, p in enumerate(sorted(edges.get((f[3], term), [])), 1):
+            attempts = history.get((f[1], p), [])
+            if any(t < term and (g is None or g >= 50) for t, g in attempts):
+                status = "SATISFIED"
+            elif any(g is not None and g < 50 for t, g in attempts):
+                status = "FAILED"
+            elif any(t >= term for t, g in attempts):
+                status = "CONCURRENT"
+            else:
+                status = "NOT_TAKEN"
+            expected[(r["file_name"], r["line_no"], p)] = (no, len(attempts), status)
+    got = {(r.file_name, r.line_no, r.prereq): (r.prereq_no, r.attempts, r.status)
+           for r in jobs.prereq_diagnostics(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_name_conflicts(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    stored_names = {r.student_id: r.name for r in stored(root, "students").itertuples()}
+    feed = {}
+    for r in sorted(parsed(root, "add_drop_feed"), key=lambda r: r["seq"]):
+        feed.setdefault(r["fields"][1], []).append(r["fields"][2])
+    expected = {}
+    for sid, names in feed.items():
+        stored_name = stored_names.get(sid)
+        all_names = set(names) | ({stored_name} if stored_name is not None else set())
+        if len(all_names) >= 2:
+            ref = stored_name if stored_name is not None else names[0]
+            expected[sid] = (stored_name, sorted(all_names), sum(n != ref for n in names))
+    got = {r.student_id: (r.stored_name, list(r.names), r.n_lines) for r in jobs.name_conflicts(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_grade_range_and_lengths(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    expected = set()
+    for r in stored(root, "enrollments").itertuples():
+        if r.grade == r.grade and not (0 <= r.grade <= 100):
+            expected.add(("stored", None, None, r.course_id, int(r.term_code), r.student_id, int(r.grade)))
+    for r in parsed(root, "grade_feed"):
+        f = r["fields"]
+        g, ok, is_num = model.grade_of(f[3])
+        if is_num and not ok:
+            expected.add(("grade_feed", r["file_name"], r["line_no"], f[0], model.to_int(f[1]), f[2], g))
+    got = {tuple(r)[:7] for r in jobs.check_grade_range(spark, root).collect()}
+    assert got == expected
+
+    limits = {("students", "student_id"): 9, ("students", "name"): 255, ("courses", "course_id"): 10,
+              ("course_offerings", "course_id"): 10, ("course_offerings", "name"): 128,
+              ("course_offerings", "instructor"): 255, ("prerequisites", "prereq"): 10,
+              ("prerequisites", "course_id"): 10, ("enrollments", "course_id"): 10,
+              ("enrollments", "student_id"): 9}
+    counts = {}
+    for (table, column), n in limits.items():
+        for v in stored(root, table)[column]:
+            if v is not None and len(model.cut(v, n)) > n:
+                counts[(table, column, v)] = counts.get((table, column, v), 0) + 1
+    for r in parsed(root, "course_feed"):
+        f = r["fields"]
+        values = [("course_id", f[0], 10), ("name", f[1], 128), ("instructor", f[3], 255)]
+        values += [("prereq", p, 10) for p in f[5:]]
+        for column, v, n in values:
+            if len(model.cut(v, n)) > n:
+                counts[("course_feed", column, v)] = counts.get(("course_feed", column, v), 0) + 1
+    got = {(r.table_name, r.column_name, r.value): r.n_rows for r in jobs.check_max_length(spark, root).collect()}
+    assert got == counts
