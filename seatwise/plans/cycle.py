@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import json
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from seatwise.operators.add_drop import apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades
 from seatwise.plans.reports import enrollment_report
-from seatwise.sources import feeds
+from seatwise.sources import feeds, fs
 from seatwise.sources.tables import Tables, load_tables, save_tables, write_table
 
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
@@ -43,80 +43,61 @@ def registration_cycle(spark: SparkSession, root: str) -> DataFrame:
     return enrollment_report(cycle_tables(spark, root))
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_DONE"))
-
-
-def _mark_done(path: str, info: dict) -> None:
-    with open(os.path.join(path, "_DONE"), "w") as fh:
-        json.dump(info, fh)
-
-
 def run_registration_cycle(spark: SparkSession, root: str, out_root: str, version: str) -> str:
     """Run the cycle into ``out_root/version``, resuming completed steps.
 
-    Layout: ``steps/1_catalog``, ``steps/2_requests``, ``steps/3_grades`` each
-    hold that step's tables and outcome log; a step counts as complete only
-    once its ``_DONE`` marker exists, so a stop in the middle of a step
-    re-runs just that step.  ``report`` and the ``PUBLISHED`` marker are
-    written last.  ``out_root`` must be on a shared file system.
+    Steps ``1_catalog``, ``2_requests`` and ``3_grades`` each write that
+    step's tables and outcome log into a fresh attempt folder; the step
+    counts as complete once its ``steps/<step>.done`` marker names the
+    attempt, so a stop in the middle of a step re-runs just that step and
+    never reads a half-written folder.  The report and the ``PUBLISHED``
+    marker are written last.  ``out_root`` must be on a shared file system.
     """
-    base = os.path.join(out_root, version)
-    steps = os.path.join(base, "steps")
-    os.makedirs(steps, exist_ok=True)
-
-    def step_dir(name: str) -> str:
-        return os.path.join(steps, name)
-
-    catalog_dir = step_dir("1_catalog")
-    if not _done(catalog_dir):
-        run = load_catalog(load_tables(spark, root), feeds.read_feed(spark, root, "course_feed"))
-        attempt = _fresh(catalog_dir)
-        save_tables(run.tables, attempt)
-        write_table(run.outcomes, attempt, "catalog_feed_outcomes")
-        _promote(attempt, catalog_dir)
-    catalog_tables = load_tables(spark, catalog_dir)
-
-    requests_dir = step_dir("2_requests")
-    if not _done(requests_dir):
-        run = apply_add_drop(catalog_tables, feeds.read_feed(spark, root, "add_drop_feed"))
-        attempt = _fresh(requests_dir)
-        save_tables(run.tables, attempt)
-        write_table(run.outcomes, attempt, "add_drop_outcomes")
-        _promote(attempt, requests_dir)
-    request_tables = load_tables(spark, requests_dir)
-
-    grades_dir = step_dir("3_grades")
-    if not _done(grades_dir):
-        run = apply_grades(request_tables.enrollments, feeds.read_feed(spark, root, "grade_feed"))
-        attempt = _fresh(grades_dir)
-        save_tables(request_tables.with_(enrollments=run.enrollments), attempt)
-        write_table(run.outcomes, attempt, "grade_feed_outcomes")
-        _promote(attempt, grades_dir)
-    final = load_tables(spark, grades_dir)
-
-    if not os.path.exists(os.path.join(base, "PUBLISHED")):
-        report_path = os.path.join(base, "report")
-        if not os.path.exists(os.path.join(report_path, "_SUCCESS")):
-            enrollment_report(final).write.mode("overwrite").parquet(report_path)
-        with open(os.path.join(base, "PUBLISHED"), "w") as fh:
-            json.dump({"tables": grades_dir, "report": report_path}, fh)
+    base = f"{out_root.rstrip('/')}/{version}"
+
+    def run_step(name: str, make) -> str:
+        marker = f"{base}/steps/{name}.done"
+        done = fs.read_text(spark, marker)
+        if done is not None:
+            return json.loads(done)["tables"]
+        attempt = f"{base}/steps/{name}-{uuid.uuid4().hex[:8]}"
+        tables, log_name, log = make()
+        save_tables(tables, attempt)
+        write_table(log, attempt, log_name)
+        fs.write_text(spark, marker, json.dumps({"tables": attempt}))
+        return attempt
+
+    catalog_dir = run_step("1_catalog", lambda: _catalog_step(spark, root))
+    requests_dir = run_step("2_requests", lambda: _requests_step(spark, root, catalog_dir))
+    grades_dir = run_step("3_grades", lambda: _grades_step(spark, root, requests_dir))
+
+    if not fs.exists(spark, f"{base}/PUBLISHED"):
+        report_path = f"{base}/report-{uuid.uuid4().hex[:8]}"
+        enrollment_report(load_tables(spark, grades_dir)).write.parquet(report_path)
+        fs.write_text(spark, f"{base}/PUBLISHED", json.dumps({"tables": grades_dir, "report": report_path}))
     return base
 
 
-def _fresh(final_dir: str) -> str:
-    """A new attempt folder next to ``final_dir`` (earlier failed attempts stay untouched)."""
-    n = 0
-    while os.path.exists(f"{final_dir}.attempt{n}"):
-        n += 1
-    path = f"{final_dir}.attempt{n}"
-    os.makedirs(path)
-    return path
+def published(spark: SparkSession, base: str) -> dict | None:
+    """The tables and report folders of a published cycle, or None."""
+    text = fs.read_text(spark, f"{base}/PUBLISHED")
+    return json.loads(text) if text else None
+
+
+def _catalog_step(spark: SparkSession, root: str):
+    run = load_catalog(load_tables(spark, root), feeds.read_feed(spark, root, "course_feed"))
+    return run.tables, "catalog_feed_outcomes", run.outcomes
+
+
+def _requests_step(spark: SparkSession, root: str, catalog_dir: str):
+    run = apply_add_drop(load_tables(spark, catalog_dir), feeds.read_feed(spark, root, "add_drop_feed"))
+    return run.tables, "add_drop_outcomes", run.outcomes
 
 
-def _promote(attempt: str, final_dir: str) -> None:
-    os.replace(attempt, final_dir)
-    _mark_done(final_dir, {"from": os.path.basename(attempt)})
+def _grades_step(spark: SparkSession, root: str, requests_dir: str):
+    tables = load_tables(spark, requests_dir)
+    run = apply_grades(tables.enrollments, feeds.read_feed(spark, root, "grade_feed"))
+    return tables.with_(enrollments=run.enrollments), "grade_feed_outcomes", run.outcomes
 
 
 # --- all-or-nothing and change feed ----------------------------------------

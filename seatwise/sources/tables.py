@@ -71,14 +71,16 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
 def save_tables(tables: Tables, root: str, names: list[str] | None = None) -> None:
     """Write the given tables (default: all five) into a new version folder.
 
-    Enrollments are partitioned by term and sorted by student inside each
-    file, so transcript and term queries prune files.
+    Enrollments are range-partitioned by term and student (so no single
+    task writes a whole term) and sorted inside each file, so term and
+    student filters prune files by their min/max statistics.
     """
     for name, df in tables.as_dict().items():
         if names is not None and name not in names:
             continue
         if name == "enrollments":
-            df = df.repartition("term_code").sortWithinPartitions("student_id", "course_id")
+            df = (df.repartitionByRange("term_code", "student_id")
+                  .sortWithinPartitions("term_code", "student_id", "course_id"))
             write_table(df, root, name)
         else:
             write_table(df, root, name)
