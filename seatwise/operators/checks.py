@@ -370,7 +370,7 @@ def name_conflicts(students: DataFrame, requests: DataFrame) -> DataFrame:
             .select("student_id", "stored_name", "names", differing.alias("n_lines")))
 
 
-# Reference SQL (DuckDB) for the audits over the stored tables.
+# Expected-result SQL (DuckDB) for the audits over the stored tables.
 
 PREREQ_LISTING_SQL = """
 SELECT course_id, term_code, prereq,

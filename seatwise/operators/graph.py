@@ -55,7 +55,7 @@ def prereq_cycles(prerequisites: DataFrame) -> DataFrame:
             .select("course_id", F.col("cycle_length").cast("int"), "component"))
 
 
-# Reference SQL (DuckDB): breadth-first closure with a recursive CTE, bounded by
+# Expected-result SQL (DuckDB): breadth-first closure with a recursive CTE, bounded by
 # the number of courses (no shortest chain is longer).
 PREREQ_CLOSURE_SQL = """
 WITH RECURSIVE edges AS (

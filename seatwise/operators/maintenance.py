@@ -76,7 +76,7 @@ def rename_student(students: DataFrame, enrollments: DataFrame, old_id: str, new
                   refused=None)
 
 
-# Reference SQL (DuckDB) for the maintenance jobs with their fixed parameters.
+# Expected-result SQL (DuckDB) for the maintenance jobs with their fixed parameters.
 
 DELETE_WHERE_SQL = """
 SELECT course_id, term_code, student_id, grade FROM enrollments
