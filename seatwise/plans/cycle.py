@@ -178,3 +178,21 @@ def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:
     return (per_offering.join(capacity, ["course_id", "term_code"], "left")
             .select("course_id", "term_code", "capacity", "refused_requests",
                     F.col("refused_students").cast("bigint"), F.col("still_refused").cast("bigint")))
+
+
+def request_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per term, kind of request, status and reason: request lines and distinct
+    students, for watching why registration requests fail.
+
+    Cut-off lines have no term and no parsed kind; they count under a null
+    term with kind ``unread``.
+    """
+    lines = feeds.read_feed(spark, root, "add_drop_feed")
+    run = apply_add_drop(load_tables(spark, root), lines)
+    parsed = feeds.parse_add_drop_lines(lines).select("seq", "term_code", "is_add", "student_id")
+    judged = run.outcomes.join(parsed, "seq", "left")
+    kind = (F.when(F.col("is_add").isNull(), F.lit("unread"))
+            .when(F.col("is_add"), F.lit("add")).otherwise(F.lit("drop")))
+    return (judged.withColumn("kind", kind)
+            .groupBy("term_code", "kind", "status", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("student_id").alias("students")))

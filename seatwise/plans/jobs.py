@@ -312,6 +312,10 @@ def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:
     return cycle.waitlist_demand(spark, root)
 
 
+def request_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    return cycle.request_outcome_summary(spark, root)
+
+
 # --- streaming ----------------------------------------------------------------
 
 def apply_add_drop_incremental(spark: SparkSession, root: str) -> DataFrame:
