@@ -23,6 +23,7 @@ from seatwise.operators.add_drop import apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades
 from seatwise.plans.reports import enrollment_report
+from seatwise.session import materialize
 from seatwise.sources import feeds, fs
 from seatwise.sources.tables import Tables, load_tables, save_tables, write_table
 
@@ -32,8 +33,12 @@ ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
 def cycle_tables(spark: SparkSession, root: str) -> Tables:
     """Tables after catalog, request and grade loads, each on the previous step's tables."""
     stored = load_tables(spark, root)
-    catalog = load_catalog(stored, feeds.read_feed(spark, root, "course_feed"))
-    requests = apply_add_drop(catalog.tables, feeds.read_feed(spark, root, "add_drop_feed"))
+    catalog = load_catalog(stored, feeds.read_feed(spark, root, "course_feed")).tables
+    # The loaded catalog is read by several joins of the request step; store it once.
+    catalog = catalog.with_(courses=materialize(catalog.courses),
+                            course_offerings=materialize(catalog.course_offerings),
+                            prerequisites=materialize(catalog.prerequisites))
+    requests = apply_add_drop(catalog, feeds.read_feed(spark, root, "add_drop_feed"))
     graded = apply_grades(requests.tables.enrollments, feeds.read_feed(spark, root, "grade_feed"))
     return requests.tables.with_(enrollments=graded.enrollments)
 
