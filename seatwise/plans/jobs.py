@@ -26,6 +26,13 @@ from seatwise.streaming import incremental
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
 
 
+def _unnumbered(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Parsed feed rows without request numbers, for checks that never use them."""
+    parse = {"course_feed": feeds.parse_course_lines, "add_drop_feed": feeds.parse_add_drop_lines,
+             "grade_feed": feeds.parse_grade_lines}[feed]
+    return parse(feeds.read_feed(spark, root, feed), numbered=False)
+
+
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Stored tables exactly as stored (repeated rows kept), for audits."""
     return {name: spark.read.schema(schema).parquet(table_path(root, name))
@@ -130,8 +137,8 @@ def prereq_listing(spark: SparkSession, root: str) -> DataFrame:
 def check_student_id(spark: SparkSession, root: str) -> DataFrame:
     return checks.student_id_violations({
         "students": read_table(spark, root, "students"),
-        "add_drop_feed": feeds.parse_add_drop_feed(spark, root),
-        "grade_feed": feeds.parse_grade_feed(spark, root),
+        "add_drop_feed": _unnumbered(spark, root, "add_drop_feed"),
+        "grade_feed": _unnumbered(spark, root, "grade_feed"),
     })
 
 
@@ -140,23 +147,23 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_max_length(spark: SparkSession, root: str) -> DataFrame:
-    return checks.length_violations(_raw_tables(spark, root), feeds.parse_course_feed(spark, root))
+    return checks.length_violations(_raw_tables(spark, root), _unnumbered(spark, root, "course_feed"))
 
 
 def check_offering(spark: SparkSession, root: str) -> DataFrame:
     return checks.offering_violations(_raw_tables(spark, root)["course_offerings"],
-                                      feeds.parse_course_feed(spark, root))
+                                      _unnumbered(spark, root, "course_feed"))
 
 
 def check_self_prereq(spark: SparkSession, root: str) -> DataFrame:
     return checks.self_prereq_violations(_raw_tables(spark, root)["prerequisites"],
-                                         feeds.parse_course_feed(spark, root))
+                                         _unnumbered(spark, root, "course_feed"))
 
 
 def check_prereq_offered(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw_tables(spark, root)
     return checks.prereq_not_offered(raw["prerequisites"], raw["course_offerings"],
-                                     feeds.parse_course_feed(spark, root))
+                                     _unnumbered(spark, root, "course_feed"))
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +176,7 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_grade_range(spark: SparkSession, root: str) -> DataFrame:
-    grade_lines = feeds.parse_grade_lines(feeds.read_feed(spark, root, "grade_feed"))
+    grade_lines = _unnumbered(spark, root, "grade_feed")
     return checks.grade_range_violations(read_table(spark, root, "enrollments"), grade_lines)
 
 

@@ -82,13 +82,18 @@ def readable_lines(lines: DataFrame) -> DataFrame:
     return split.filter(~F.col("is_empty") & ~F.col("cut_off"))
 
 
-def _sequenced(lines: DataFrame, offset: int = 0) -> DataFrame:
-    return with_sequence(readable_lines(lines), SEQ_ORDER, "seq", offset)
+def _sequenced(lines: DataFrame, offset: int = 0, numbered: bool = True) -> DataFrame:
+    """Readable lines with ``seq``; with ``numbered=False`` the global sort that
+    numbering needs is skipped and ``seq`` is null (for checks that never use it)."""
+    readable = readable_lines(lines)
+    if not numbered:
+        return readable.withColumn("seq", F.lit(None).cast("bigint"))
+    return with_sequence(readable, SEQ_ORDER, "seq", offset)
 
 
-def parse_course_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
+def parse_course_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed catalog records with their prerequisite lists."""
-    seq = _sequenced(lines, seq_offset)
+    seq = _sequenced(lines, seq_offset, numbered)
     fields = F.col("fields")
     raw_term = field(fields, 3)
     raw_capacity = field(fields, 5)
@@ -106,9 +111,9 @@ def parse_course_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
     )
 
 
-def parse_add_drop_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
+def parse_add_drop_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed, ordered add/drop requests."""
-    seq = _sequenced(lines, seq_offset)
+    seq = _sequenced(lines, seq_offset, numbered)
     fields = F.col("fields")
     op = field(fields, 1)
     raw_term = field(fields, 5)
@@ -135,9 +140,9 @@ def grade_value(raw_grade):
     return grade, grade_ok
 
 
-def parse_grade_lines(lines: DataFrame, seq_offset: int = 0) -> DataFrame:
+def parse_grade_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed, ordered grade lines with the validity of each grade text."""
-    seq = _sequenced(lines, seq_offset)
+    seq = _sequenced(lines, seq_offset, numbered)
     fields = F.col("fields")
     raw_term = field(fields, 2)
     raw_grade = field(fields, 4)

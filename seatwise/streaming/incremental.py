@@ -177,7 +177,7 @@ class HourlyRequestCounts:
             return
         attempt = self.state.new_attempt(batch_id)
         lines = _land_new_lines(batch, self.state, batch_id, attempt)
-        requests = parse_add_drop_lines(lines)
+        requests = parse_add_drop_lines(lines, numbered=False)
         partial = (requests.join(readable_lines(lines).select(*LINE_KEY, "received_at"), LINE_KEY)
                    .groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "is_add", "student_id")
                    .agg(F.count(F.lit(1)).alias("n")))
