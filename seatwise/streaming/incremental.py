@@ -179,7 +179,7 @@ class HourlyRequestCounts:
         lines = _land_new_lines(batch, self.state, batch_id, attempt)
         requests = parse_add_drop_lines(lines, numbered=False)
         partial = (requests.join(readable_lines(lines).select(*LINE_KEY, "received_at"), LINE_KEY)
-                   .groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "is_add", "student_id")
+                   .groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "is_add", "student_id")
                    .agg(F.count(F.lit(1)).alias("n")))
         partial.write.parquet(f"{attempt}/outcomes")
         self.state.finish(batch_id, {"state": attempt, "numbered": 0})
