@@ -228,8 +228,12 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
                   .unionByName(drops)
                   .persist(StorageLevel.MEMORY_AND_DISK))
         c0 = stored_t.groupBy("key_course", "term_code").agg(F.count(F.lit(1)).alias("c0"))
-        n_adds = (events.filter(F.col("is_add")).groupBy("key_course", "term_code")
-                  .agg(F.count(F.lit(1)).alias("n_adds")))
+        # The head count never exceeds the stored rows plus the distinct students
+        # who add without holding a stored row, so that sum decides whether the
+        # seat limit can bind at all.
+        n_adds = (events.filter(F.col("is_add") & ~F.col("stored_present"))
+                  .groupBy("key_course", "term_code")
+                  .agg(F.countDistinct("key_student").alias("n_adds")))
         load = (c0.join(n_adds, ["key_course", "term_code"], "full_outer")
                 .select("key_course", "term_code", F.coalesce(F.col("c0"), F.lit(0)).alias("c0"),
                         F.coalesce(F.col("n_adds"), F.lit(0)).alias("n_adds")))
