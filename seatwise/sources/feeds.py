@@ -82,23 +82,28 @@ def readable_lines(lines: DataFrame) -> DataFrame:
     return split.filter(~F.col("is_empty") & ~F.col("cut_off"))
 
 
-def _sequenced(lines: DataFrame, offset: int = 0, numbered: bool = True) -> DataFrame:
-    """Readable lines with ``seq``; with ``numbered=False`` the global sort that
-    numbering needs is skipped and ``seq`` is null (for checks that never use it)."""
-    readable = readable_lines(lines)
-    if not numbered:
-        return readable.withColumn("seq", F.lit(None).cast("bigint"))
-    return with_sequence(readable, SEQ_ORDER, "seq", offset)
+def _typed_and_numbered(lines: DataFrame, typed: list, offset: int, numbered: bool) -> DataFrame:
+    """Readable lines projected to ``typed`` columns, then numbered.
+
+    Numbering sorts and stores the typed columns only (not the raw line and
+    its split fields).  With ``numbered=False`` the global sort is skipped and
+    ``seq`` is null, for checks that never use it.
+    """
+    rows = readable_lines(lines).select("file_name", "line_no", "received_at", *typed)
+    if numbered:
+        rows = with_sequence(rows, SEQ_ORDER, "seq", offset)
+    else:
+        rows = rows.withColumn("seq", F.lit(None).cast("bigint"))
+    names = [c for c in rows.columns if c not in ("file_name", "line_no", "received_at", "seq")]
+    return rows.select("file_name", "line_no", "seq", *names)
 
 
 def parse_course_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed catalog records with their prerequisite lists."""
-    seq = _sequenced(lines, seq_offset, numbered)
     fields = F.col("fields")
     raw_term = field(fields, 3)
     raw_capacity = field(fields, 5)
-    return seq.select(
-        "file_name", "line_no", "seq",
+    return _typed_and_numbered(lines, [
         field(fields, 1).alias("course_id"),
         field(fields, 2).alias("name"),
         raw_term.alias("raw_term"),
@@ -108,17 +113,15 @@ def parse_course_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = T
         parse_int_text(raw_capacity).alias("capacity"),
         F.slice(fields, 6, F.greatest(F.size(fields) - 5, F.lit(0))).alias("prereqs"),
         "n_fields",
-    )
+    ], seq_offset, numbered)
 
 
 def parse_add_drop_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed, ordered add/drop requests."""
-    seq = _sequenced(lines, seq_offset, numbered)
     fields = F.col("fields")
     op = field(fields, 1)
     raw_term = field(fields, 5)
-    return seq.select(
-        "file_name", "line_no", "seq",
+    return _typed_and_numbered(lines, [
         op.alias("op"),
         F.coalesce(op == "ADD", F.lit(False)).alias("is_add"),
         field(fields, 2).alias("student_id"),
@@ -127,7 +130,7 @@ def parse_add_drop_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool =
         raw_term.alias("raw_term"),
         parse_int_text(raw_term).alias("term_code"),
         F.col("n_fields").cast("int").alias("n_fields"),
-    )
+    ], seq_offset, numbered)
 
 
 def grade_value(raw_grade):
@@ -142,13 +145,11 @@ def grade_value(raw_grade):
 
 def parse_grade_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed, ordered grade lines with the validity of each grade text."""
-    seq = _sequenced(lines, seq_offset, numbered)
     fields = F.col("fields")
     raw_term = field(fields, 2)
     raw_grade = field(fields, 4)
     grade, grade_ok = grade_value(raw_grade)
-    return seq.select(
-        "file_name", "line_no", "seq",
+    return _typed_and_numbered(lines, [
         field(fields, 1).alias("course_id"),
         raw_term.alias("raw_term"),
         parse_int_text(raw_term).alias("term_code"),
@@ -157,7 +158,7 @@ def parse_grade_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = Tr
         grade.alias("grade"),
         grade_ok.alias("grade_ok"),
         is_decimal_text(raw_grade).alias("is_number"),
-    )
+    ], seq_offset, numbered)
 
 
 PARSE_COURSE_COLUMNS = ["file_name", "line_no", "seq", "course_id", "name", "raw_term", "term_code",
