@@ -3,11 +3,14 @@
 Long iterative jobs (the term loop of the add/drop load, graph closures)
 cut their lineage with reliable checkpoints.  The checkpoint folder is the
 one the cluster names in ``spark.checkpoint.dir``; it must be a shared
-file system path so that a lost executor never loses a checkpoint.
+file system path so that a lost executor never loses a checkpoint.  Only a
+session that runs on this machine alone may leave it unset.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
