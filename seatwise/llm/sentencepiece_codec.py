@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 from typing import Any
 
 import numpy as np
@@ -92,13 +94,14 @@ def _merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
 class Codec:
     """Ids and text of one SentencePiece model.
 
-    Where no piece continues behind a marker that follows other characters,
-    cutting text before each run of spaces changes no id.  Then only cuts not
-    seen before go to the tokenizer, in one multithreaded batch, and a text's
-    ids are joined from a cache of bounded size.
+    Text is cut before each run of spaces, and between Latin letters and ASCII
+    signs, where no piece of the model would span the cut; that changes
+    no id.  Only cuts not seen before go to the tokenizer, in one
+    multithreaded batch, and a text's ids are joined from a cache of bounded
+    size.
     """
 
-    _CACHED_CUTS = 600_000
+    _CACHED_CUTS = 300_000
     _CACHED_CHARACTERS = 16 << 20
 
     def __init__(self, data: bytes):
@@ -118,8 +121,7 @@ class Codec:
             steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
         self.normalise = normalizers.Sequence(steps).normalize_str if steps else str
         self.lead = " " if normaliser.get(3, 1) else ""
-        joined = any(MARK in piece.lstrip(MARK) for piece, _, kind in pieces if kind in (NORMAL, USER_DEFINED))
-        self.cut = re.compile("(?s).+" if joined else " *[^ ]+| +")
+        self.cut = re.compile(_safe_cut([piece for piece, _, kind in pieces if kind in (NORMAL, USER_DEFINED)]))
         self.cache: dict[str, bytes] = {}
         self.cached = 0
         self.pieces = [_piece_bytes(piece, kind) for piece, _, kind in pieces]
@@ -130,10 +132,10 @@ class Codec:
             self.cache, self.cached = {}, 0
         cuts = [self.cut.findall(self.lead + t) if (t := self.normalise(text or "").replace(MARK, " ")) else []
                 for text in texts]
-        fresh = list(set().union(*cuts) - self.cache.keys())
+        fresh = list(set(filterfalse(self.cache.__contains__, chain.from_iterable(cuts))))
         self.cached += sum(map(len, fresh))
         found = self.tokenizer.encode_batch_fast([c.replace(" ", MARK) for c in fresh], add_special_tokens=False)
-        self.cache.update(zip(fresh, (np.array(e.ids, np.int32).tobytes() for e in found)))
+        self.cache.update(zip(fresh, (array("i", e.ids).tobytes() for e in found)))
         known = self.cache.__getitem__
         return [None if text is None else np.frombuffer(b"".join(map(known, cut)), np.int32)
                 for text, cut in zip(texts, cuts)]
@@ -144,6 +146,17 @@ class Codec:
         return text[len(self.lead):] if text.startswith(" ") else text
 
 
+def _safe_cut(pieces: list[str]) -> str:
+    """The pattern with the shortest cuts that no piece spans."""
+    if any(MARK in piece.lstrip(MARK) for piece in pieces):
+        return "(?s).+"
+    letter, signs = "[A-Za-zÀ-ÖØ-öø-ɏ]", r"[\x00-\x1F!-@\[-`{-\x7F]"
+    pairs = {pair for piece in pieces if (bare := piece.lstrip(MARK)) for pair in zip(bare, bare[1:])}
+    if any(re.match(letter, a) and re.match(signs, b) or re.match(signs, a) and re.match(letter, b) for a, b in pairs):
+        return " *[^ ]+| +"
+    return rf" *+{letter}++(?={signs}| |\Z)| *+{signs}++(?={letter}| |\Z)| *[^ ]+| +"
+
+
 def _piece_bytes(piece: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(piece[3:5], 16)])
@@ -178,7 +191,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids
     name = _send_model(docs.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text):
+        for batch in small_batches(batches, text, 2 << 20):
             found = _codec(name).encode(batch.column(text).to_pylist())
             sizes = np.cumsum([0, *(0 if i is None else len(i) for i in found)]).astype(np.int32)
             values = pa.ListArray.from_arrays(
@@ -196,7 +209,7 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids", text: str = "deco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if i is None else _codec(name).decode(i) for i in batch.column(ids).to_pylist()]
+            texts = [_codec(name).decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in batch.column(ids)]
             values = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, text])
 
