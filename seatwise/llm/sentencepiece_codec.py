@@ -181,25 +181,33 @@ def _send_model(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids", round_trip: str | None = None) -> DataFrame:
     """Add the piece ids of every row's text.
 
-    Null texts get null, empty ones an empty list.  A column already named
-    like the result is replaced; rows are handled on their own.
+    Null texts get null, empty ones an empty list.  ``round_trip`` names a
+    column that tells whether decoding the ids gives the text back; the same
+    task does that, so the ids travel once.  Columns already named like the
+    results are replaced; rows are handled on their own.
     """
-    kept = [c for c in docs.columns if c != ids]
+    kept = [c for c in docs.columns if c not in (ids, round_trip)]
+    names = [*kept, ids, *([round_trip] if round_trip else [])]
     name = _send_model(docs.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(name)
         for batch in small_batches(batches, text, 2 << 20):
-            found = _codec(name).encode(batch.column(text).to_pylist())
+            texts = batch.column(text).to_pylist()
+            found = codec.encode(texts)
             sizes = np.cumsum([0, *(0 if i is None else len(i) for i in found)]).astype(np.int32)
-            values = pa.ListArray.from_arrays(
+            columns = [*(batch.column(c) for c in kept), pa.ListArray.from_arrays(
                 pa.array(sizes, mask=np.array([i is None for i in found] + [False])),
-                pa.array(np.concatenate([i for i in found if i is not None] or [np.zeros(0, np.int32)])))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, ids])
+                pa.array(np.concatenate([i for i in found if i is not None] or [np.zeros(0, np.int32)])))]
+            if round_trip:
+                columns.append(pa.array([i is None or codec.decode(i.tolist()) == t for i, t in zip(found, texts)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select(*kept).mapInArrow(run, schema_with(docs.select(*kept), f"{ids} array<int>"))
+    return docs.select(*kept).mapInArrow(run, schema_with(
+        docs.select(*kept), f"{ids} array<int>" + (f", {round_trip} boolean" if round_trip else "")))
 
 
 def decode(rows: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -220,6 +228,5 @@ def sentencepiece_report(spark: SparkSession, root: str, model_path: str | None
     """Piece ids of every document, and whether decoding them gives the text back."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs, path), path)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"), "ids")
+    return encode(docs, path, round_trip="round_trip").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "round_trip", "ids")

@@ -28,4 +28,5 @@ def test_columns_nulls_and_round_trip(spark, path):
     rows = decode(encode(docs, path), path).collect()
     assert rows[0].ids is None and rows[0].decoded is None
     assert [r.decoded for r in rows[1:] if "▁" not in r.text] == [t for t in TEXTS if "▁" not in t]
+    assert [r.round_trip for r in encode(docs, path, round_trip="round_trip").collect()] == [True] + ["▁" not in t for t in TEXTS]
     assert encode(docs.limit(0), path).count() == 0
