@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.decontamination import drop_contaminated
 from seatwise.llm.language_id import keep_identified
 from seatwise.llm.line_dedup import drop_repeated_lines
-from seatwise.llm.sentencepiece_codec import MODEL_FILE, decode, encode
+from seatwise.llm.sentencepiece_codec import MODEL_FILE, encode
 from seatwise.llm.simhash import drop_near_copies
 from seatwise.session import materialize
 
@@ -44,8 +44,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def piece_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add each document's piece ids, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    coded = decode(encode(docs, model), model)
-    return coded.withColumn("round_trip", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    return encode(docs, model, round_trip="round_trip")
 
 
 STAGES = [
