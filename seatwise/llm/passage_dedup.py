@@ -1,11 +1,12 @@
 """Delete passages that an earlier document has, with an FM-index per shard.
 
 A passage of ``length`` words always holds one of its own short word runs,
-chosen as the one with the least hash.  Runs that occur in a single document
-rule out everything around them, so only text near runs that come back is
-looked at.  That text is split into shards, each shard is indexed, and the
-text of a document is streamed through the shards that hold its runs in an
-earlier document.  Backward search finds the words to delete exactly.
+chosen as the one with the least hash.  All passages around a run lie in the
+run's surroundings.  Where equal surroundings come back, every copy but the
+first is deleted as a whole, so any number of copies costs no search.  What is
+left are runs whose surroundings differ: those are dealt into shards by run,
+each shard is indexed, and backward search with each of its texts finds the
+words that an earlier document has too.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import byte_buffer, find_words, gram_hashes, schema_with, small_batches
+from seatwise.llm.arrow_text import byte_buffer, find_words, gram_hashes, range_hashes, schema_with, small_batches
 from seatwise.llm.fm_index import FmIndex
 from seatwise.session import materialize
 
-#: Texts in one shard and texts searched by one task, about.
-SHARD_TEXTS = 4000
-SEARCHED_TEXTS = 4000
+#: Surroundings in one shard, about.  A run with more of them is compared by passage hashes.
+SHARD_TEXTS = 8000
+_SPANS = "array<struct<start:int,size:int>>"
+_BASE = 0xA0761D6478BD642F
 
 
 def chosen_runs(hashes: np.ndarray, first: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,84 +41,96 @@ def chosen_runs(hashes: np.ndarray, first: np.ndarray, length: int, run: int) ->
     return found, grams[found]
 
 
-def _row_key() -> F.Column:
-    return F.xxhash64("doc", "text").alias("row")
-
-
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """(row, start, size): runs of words covered by ``length`` words that a smaller id also has.
-
-    ``row`` is the hash of id and text.  Rows without an id or a text take no part.
-    """
-    run = length // 2
-    rows = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-    rows = rows.select("doc", _row_key(), "text")
-    kind = dict(rows.dtypes)["doc"]
+def _runs(rows: DataFrame, length: int, run: int) -> DataFrame:
+    """(doc, row, start, size, run, around): chosen runs with the extent and hash of their surroundings."""
+    reach = length - run
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = find_words(*byte_buffer(batch.column("text")))
             at, value = chosen_runs(words.hashes, words.first, length, run)
             source = np.searchsorted(words.first, at, side="right") - 1
+            low = np.maximum(at - reach, words.first[source])
+            high = np.minimum(at + length, words.first[source + 1])
+            around = range_hashes(words.hashes, low, high, _BASE) + (at - low).astype(np.uint64)
             index = pa.array(source)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(index), batch.column("row").take(index), pa.array((at - words.first[source]).astype(np.int32)),
-                 pa.array(value.view(np.int64))], ["doc", "row", "at", "run"])
+                [batch.column("doc").take(index), batch.column("row").take(index),
+                 pa.array((low - words.first[source]).astype(np.int32)), pa.array((high - low).astype(np.int32)),
+                 pa.array(value.view(np.int64)), pa.array(around.view(np.int64))],
+                ["doc", "row", "start", "size", "run", "around"])
 
-    runs = materialize(rows.mapInArrow(choose, f"doc {kind}, row long, at int, run long"))
-    again = runs.groupBy("run").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("run")
-    runs = materialize(runs.join(again, "run"))
-    places = runs.groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    return rows.mapInArrow(choose, f"doc {dict(rows.dtypes)['doc']}, row long, start int, size int, run long, around long")
+
+
+def _surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Add to each of ``wanted`` its words' hashes or, where ``crowded``, those of its passages."""
+    places = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "size", "run", "around", "crowded")).alias("places"))
+    kind = dict(rows.dtypes)["doc"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = length - run
         for batch in small_batches(batches, "text"):
             words = find_words(*byte_buffer(batch.column("text")))
-            source, begins, pieces = [], [], []
-            for i, (a, b, at) in enumerate(zip(words.first, words.first[1:], batch.column("places"))):
-                at = at.values.to_numpy()
-                splits = np.flatnonzero(np.diff(at) > 2 * reach + run) + 1
-                for group in np.split(at, splits):
-                    low, high = max(0, group[0] - reach), min(b - a, group[-1] + run + reach)
-                    source.append(i)
-                    begins.append(low)
-                    pieces.append(words.hashes[a + low:a + high].view(np.int64))
-            index = pa.array(source, pa.int64())
+            sizes = np.diff(batch.column("places").offsets.to_numpy())
+            source = np.repeat(np.arange(len(batch)), sizes)
+            places = pa.Table.from_struct_array(batch.column("places").flatten())
+            texts, passages = [], []
+            low = words.first[source] + places["start"].to_numpy()
+            for a, b, crowded in zip(low, low + places["size"].to_numpy(), places["crowded"].to_pylist()):
+                hashes = words.hashes[a:b]
+                texts.append(None if crowded else hashes.view(np.int64))
+                passages.append(gram_hashes(hashes, length).view(np.int64) if crowded else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(index), batch.column("row").take(index), pa.array(begins, pa.int32()),
-                 pa.array(pieces, pa.list_(pa.int64()))], ["doc", "row", "start", "words"])
-
-    texts = materialize(rows.join(places, "row").mapInArrow(cut, f"doc {kind}, row long, start int, words array<long>"))
-    shards = -(-texts.count() // SHARD_TEXTS) or 1
-    shard = F.pmod(F.xxhash64("row"), F.lit(shards))
-    held = runs.groupBy("run", shard.alias("shard")).agg(F.min("doc").alias("least"))
-    wanted = runs.join(held, "run").where("least < doc").select("row", "shard").distinct()
-    parts = (wanted.groupBy("shard").count()
-             .select("shard", F.ceil(F.col("count") / SEARCHED_TEXTS).cast("int").alias("parts")))
-    queries = (wanted.join(parts, "shard").withColumn("part", F.pmod(F.hash("row"), F.col("parts")))
-               .select("row", "shard", "part").join(texts, "row")
-               .select("shard", "part", "row", "start", F.col("doc").alias("owner"), F.col("words").alias("sought")))
-    indexed = (texts.withColumn("shard", shard).join(parts, "shard")
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("shard", "part", "doc", "words"))
-
-    def search(known: pa.Table, asked: pa.Table) -> pa.Table:
-        row, start, size = [], [], []
-        if len(known) and len(asked):
-            index = FmIndex(_arrays(known["words"]), known["doc"].to_numpy(), length)
-            found = index.covered(_arrays(asked["sought"]), asked["owner"].to_numpy(), length)
-            for key, begin, inside in zip(asked["row"].to_pylist(), asked["start"].to_pylist(), found):
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], inside.view(np.int8), [0]])))
-                row += [key] * (len(edges) // 2)
-                start += (begin + edges[::2]).tolist()
-                size += (edges[1::2] - edges[::2]).tolist()
-        return pa.table([pa.array(row, pa.int64()), pa.array(start, pa.int32()), pa.array(size, pa.int32())], ["row", "start", "size"])
-
-    return indexed.groupBy("shard", "part").cogroup(queries.groupBy("shard", "part")).applyInArrow(search, "row long, start int, size int")
-
-
-def _arrays(words: pa.ChunkedArray) -> list[np.ndarray]:
-    return [w.values.to_numpy().view(np.uint64) for w in words]
+                [batch.column("doc").take(pa.array(source)), places["run"].combine_chunks(), places["around"].combine_chunks(),
+                 pa.array(texts, pa.list_(pa.int64())), pa.array(passages, pa.list_(pa.int64()))],
+                ["doc", "run", "around", "words", "passages"])
+
+    return rows.dropDuplicates(["row"]).join(places, "row").select("doc", "text", "places").mapInArrow(
+        cut, f"doc {kind}, run long, around long, words array<long>, passages array<long>")
+
+
+def _search(known: pa.Table, length: int) -> pa.Table:
+    """Spans of each text of a shard that lie in ``length`` words of an earlier document's."""
+    texts = [w.values.to_numpy().view(np.uint64) for w in known["words"]]
+    _, numbers = np.unique(known["doc"].to_numpy(), return_inverse=True)
+    spans = []
+    for inside in FmIndex(texts, numbers, length).covered(texts, numbers, length):
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], inside.view(np.int8), [0]]))).tolist()
+        spans.append([{"start": a, "size": b - a} for a, b in zip(edges[::2], edges[1::2])])
+    return pa.table([known["run"], known["around"], pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())])))],
+                    ["run", "around", "spans"])
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+    """(row, start, size): runs of words covered by ``length`` words that a smaller id also has.
+
+    ``row`` is the hash of id and text.  Rows without an id or a text take no part.
+    """
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
+    rows = rows.select("doc", F.xxhash64("doc", "text").alias("row"), "text")
+    runs = materialize(_runs(rows, length, length // 2))
+    again = runs.groupBy("run").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("run")
+    runs = materialize(runs.join(again, "run"))
+    groups = materialize(runs.groupBy("run", "around").agg(F.min(F.struct("doc", "row", "start", "size")).alias("first")))
+    kinds = groups.groupBy("run").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = materialize(groups.join(kinds, "run").select(
+        "run", "around", "first.row", "first.start", "first.size", (F.col("kinds") > SHARD_TEXTS).alias("crowded")))
+    cut = materialize(_surroundings(rows, wanted, length))
+
+    shards = -(-wanted.count() // SHARD_TEXTS) or 1
+    searched = (cut.where("words is not null").select(F.pmod(F.xxhash64("run"), F.lit(shards)).alias("shard"), "doc", "run", "around", "words")
+                .groupBy("shard").applyInArrow(lambda known: _search(known, length), f"run long, around long, spans {_SPANS}"))
+    passages = cut.select("doc", "run", "around", F.posexplode("passages").alias("start", "passage"))
+    earliest = passages.groupBy("passage").agg(F.min("doc").alias("least"))
+    compared = (passages.join(earliest, "passage").where("least < doc").groupBy("run", "around")
+                .agg(F.collect_list(F.struct("start", F.lit(length).alias("size"))).alias("spans")))
+    found = groups.select("run", "around", F.col("first.doc").alias("least")).join(
+        searched.unionByName(compared), ["run", "around"], "left")
+
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size")))
+    spans = F.when(F.col("doc") > F.col("least"), whole).otherwise(F.col("spans"))
+    return (runs.join(found, ["run", "around"]).select("row", F.col("start").alias("low"), F.explode(spans).alias("span"))
+            .select("row", (F.col("low") + F.col("span.start")).alias("start"), "span.size"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
