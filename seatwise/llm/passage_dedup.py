@@ -109,7 +109,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     rows = rows.select("doc", F.xxhash64("doc", "text").alias("row"), "text")
     runs = materialize(_runs(rows, length, length // 2))
-    again = runs.groupBy("run").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("run")
+    # Tables that were stored before a join let Spark split the rows of a frequent key.
+    again = materialize(runs.groupBy("run").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
+                        .where("least < most").select("run"))
     runs = materialize(runs.join(again, "run"))
     groups = materialize(runs.groupBy("run", "around").agg(F.min(F.struct("doc", "row", "start", "size")).alias("first")))
     kinds = groups.groupBy("run").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -121,11 +123,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     searched = (cut.where("words is not null").select(F.pmod(F.xxhash64("run"), F.lit(shards)).alias("shard"), "doc", "run", "around", "words")
                 .groupBy("shard").applyInArrow(lambda known: _search(known, length), f"run long, around long, spans {_SPANS}"))
     passages = cut.select("doc", "run", "around", F.posexplode("passages").alias("start", "passage"))
-    earliest = passages.groupBy("passage").agg(F.min("doc").alias("least"))
+    earliest = materialize(passages.groupBy("passage").agg(F.min("doc").alias("least")))
     compared = (passages.join(earliest, "passage").where("least < doc").groupBy("run", "around")
                 .agg(F.collect_list(F.struct("start", F.lit(length).alias("size"))).alias("spans")))
-    found = groups.select("run", "around", F.col("first.doc").alias("least")).join(
-        searched.unionByName(compared), ["run", "around"], "left")
+    found = materialize(groups.select("run", "around", F.col("first.doc").alias("least")).join(
+        searched.unionByName(compared), ["run", "around"], "left"))
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size")))
     spans = F.when(F.col("doc") > F.col("least"), whole).otherwise(F.col("spans"))
