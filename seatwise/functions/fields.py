@@ -15,10 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after a leading comma: a quoted part (with doubled quotes and any
-# text up to the next comma) or a plain run of non-comma characters.
-_FIELD_TOKEN = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED_HEAD = r'^"((?:[^"]|"")*)"'
-_QUOTED_TAIL = r'^"(?:[^"]|"")*"(.*)$'
+# text up to the next comma) or a plain run of non-comma characters.  A quote
+# that is never closed runs to the end of the line.  Possessive repeats keep
+# the matcher's stack flat, so a field may have any length.
+_FIELD_TOKEN = r'(?s),("(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
+_QUOTED_HEAD = r'(?s)^"((?:[^"]++|"")*+)'
+_QUOTED_TAIL = r'(?s)^"(?:[^"]++|"")*+"(.*)$'
 
 # An integer: optional sign and ASCII digits, surrounding spaces allowed.
 _INT_TEXT = r"^ *[+-]?[0-9]+ *$"

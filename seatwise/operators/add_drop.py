@@ -169,7 +169,7 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         .when(F.col("is_add") & (too_long(sid, schemas.STUDENT_ID_LEN) | too_long(cid, schemas.COURSE_ID_LEN)),
               F.lit("TOO_LONG")))
     req = requests.select(
-        "file_name", "line_no", "seq", "op", "is_add", "term_code",
+        "file_name", "line_no", "seq", "op", "is_add", "term_code", "student_id",
         F.when(F.col("is_add"), cut_trailing_spaces(cid, schemas.COURSE_ID_LEN)).otherwise(cid).alias("key_course"),
         F.when(F.col("is_add"), cut_trailing_spaces(sid, schemas.STUDENT_ID_LEN)).otherwise(sid).alias("key_student"),
         static_reason.alias("static_reason"))
@@ -189,10 +189,15 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
     req = materialize(req)
 
     live = req.filter(F.col("static_reason").isNull())
-    terms = [r["term_code"] for r in live.select("term_code").distinct().orderBy("term_code").collect()]
-
     edges = tables.prerequisites.select(
         "prereq", F.col("course_id").alias("key_course"), "term_code").distinct()
+    # Terms in which requests can change or need something.  Those of the
+    # catalog at most; mistyped terms are settled with the first wave.
+    with_edges = edges.select("term_code").distinct().withColumn("has_edges", F.lit(True))
+    terms = [r["term_code"] for r in live.join(with_edges, "term_code", "left")
+             .filter(F.col("has_offering") | F.col("stored_present") | F.col("has_edges"))
+             .select("term_code").distinct().orderBy("term_code").collect()]
+
     qualifying = F.col("grade").isNull() | (F.col("grade") >= schemas.PASS_GRADE)
 
     def as_history(df: DataFrame) -> DataFrame:
@@ -205,9 +210,9 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
                                           F.lit(OPEN).alias("to_seq"), "grade"))
     decided_parts = []
     interval_parts = []
-    for wave in _term_waves(live, edges, offerings, stored, terms):
+    for number, wave in enumerate(_term_waves(live, edges, offerings, stored, terms) or [[]]):
         in_wave = F.col("term_code").isin(wave)
-        reqs_t = live.filter(in_wave)
+        reqs_t = live.filter(in_wave | ~F.col("term_code").isin(terms) if number == 0 else in_wave)
         adds = reqs_t.filter(F.col("is_add"))
         drops = reqs_t.filter(~F.col("is_add"))
         stored_t = stored.filter(in_wave)
@@ -231,14 +236,15 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         # The head count never exceeds the stored rows plus the distinct students
         # who add without holding a stored row, so that sum decides whether the
         # seat limit can bind at all.
-        n_adds = (events.filter(F.col("is_add") & ~F.col("stored_present"))
-                  .groupBy("key_course", "term_code")
-                  .agg(F.countDistinct("key_student").alias("n_adds")))
+        n_adds = (events.filter("is_add").groupBy("key_course", "term_code")
+                  .agg(F.countDistinct(F.when(~F.col("stored_present"), F.col("key_student"))).alias("n_adds"),
+                       F.count(F.lit(1)).alias("asked")))
         load = (c0.join(n_adds, ["key_course", "term_code"], "full_outer")
                 .select("key_course", "term_code", F.coalesce(F.col("c0"), F.lit(0)).alias("c0"),
-                        F.coalesce(F.col("n_adds"), F.lit(0)).alias("n_adds")))
-        sized = events.join(load, ["key_course", "term_code"], "left").fillna(0, subset=["c0", "n_adds"])
-        binds = F.col("capacity").isNotNull() & (F.col("c0") + F.col("n_adds") > F.col("capacity"))
+                        F.coalesce(F.col("n_adds"), F.lit(0)).alias("n_adds"), F.coalesce(F.col("asked"), F.lit(0)).alias("asked")))
+        sized = events.join(load, ["key_course", "term_code"], "left").fillna(0, subset=["c0", "n_adds", "asked"])
+        binds = (F.col("capacity").isNotNull() & (F.col("asked") > 0)
+                 & (F.col("c0") + F.col("n_adds") > F.col("capacity")))
         sized = sized.withColumn("binds", binds)
         decided = materialize(_decide_unbound(sized.filter(~F.col("binds")))
                               .unionByName(_decide_bound(sized.filter(F.col("binds")))))

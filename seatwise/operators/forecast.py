@@ -89,12 +89,14 @@ def pass_prediction(tables: Tables, score_term: int = 202605) -> DataFrame:
         "course_id", "term_code", "student_id", "p_pass")
 
 
-def demand_forecast(tables: Tables, term_code: int | None = None, history: int = 3) -> DataFrame:
+def demand_forecast(tables: Tables, term_code: int | None = None, fading: float = 0.7) -> DataFrame:
     """Forecast head count per offering of ``term_code`` (default: the latest offered term).
 
-    The forecast is the mean head count of the course's last ``history``
-    earlier offerings in the same season (month of the term code), falling
-    back to all earlier offerings of the course, then to the term's median.
+    The forecast is the weighted mean head count of all earlier offerings of
+    the course in the same season (month of the term code); each step back in
+    time multiplies the weight by ``fading``.  A course without such offerings
+    takes all its earlier ones, and a new course the median forecast of the
+    term (0 if no course has a history).
     """
     offerings = tables.course_offerings
     counts = tables.enrollments.groupBy("course_id", "term_code").agg(F.count(F.lit(1)).alias("enrolled"))
@@ -106,18 +108,19 @@ def demand_forecast(tables: Tables, term_code: int | None = None, history: int =
         target_term = F.lit(term_code)
     targets = offerings.filter(F.col("term_code") == target_term).select("course_id", "term_code", "capacity")
     earlier = past.filter(F.col("term_code") < target_term).withColumn("season", F.col("term_code") % 100)
-    w_all = Window.partitionBy("course_id").orderBy(F.col("term_code").desc())
-    w_season = Window.partitionBy("course_id", "season").orderBy(F.col("term_code").desc())
-    ranked = (earlier.withColumn("r_all", F.row_number().over(w_all))
-              .withColumn("r_season", F.row_number().over(w_season)))
-    season_of_target = targets.select("course_id", (F.col("term_code") % 100).alias("season"))
-    by_season = (ranked.filter(F.col("r_season") <= history).join(season_of_target, ["course_id", "season"])
-                 .groupBy("course_id").agg(F.avg("enrolled").alias("season_mean"),
-                                           F.count(F.lit(1)).alias("season_terms")))
-    by_course = (ranked.filter(F.col("r_all") <= history).groupBy("course_id")
-                 .agg(F.avg("enrolled").alias("recent_mean"), F.count(F.lit(1)).alias("recent_terms")))
-    out = targets.join(by_season, "course_id", "left").join(by_course, "course_id", "left")
+
+    def faded_mean(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("term_code").desc())) - 1
+        weighted = rows.withColumn("weight", F.pow(F.lit(fading), age))
+        return weighted.groupBy(*keys).agg(
+            (F.sum(F.col("weight") * F.col("enrolled")) / F.sum("weight")).alias(f"{name}_mean"),
+            F.count(F.lit(1)).alias(f"{name}_terms"))
+
+    out = (targets.withColumn("season", F.col("term_code") % 100)
+           .join(faded_mean(earlier, ["course_id", "season"], "season"), ["course_id", "season"], "left")
+           .join(faded_mean(earlier, ["course_id"], "course"), "course_id", "left")
+           .withColumn("mean", F.coalesce("season_mean", "course_mean")))
     return out.select(
         "course_id", "term_code", "capacity",
-        F.round(F.coalesce(F.col("season_mean"), F.col("recent_mean")), 2).alias("forecast"),
-        F.coalesce(F.col("season_terms"), F.col("recent_terms"), F.lit(0)).cast("int").alias("history_terms"))
+        F.round(F.coalesce("mean", out.agg(F.median("mean")).scalar(), F.lit(0.0)), 2).alias("forecast"),
+        F.coalesce(F.col("season_terms"), F.col("course_terms"), F.lit(0)).cast("int").alias("history_terms"))

@@ -20,14 +20,14 @@ def course_edges(prerequisites: DataFrame) -> DataFrame:
             .select("course_id", F.col("prereq").alias("required")).distinct())
 
 
-def prereq_closure(prerequisites: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def prereq_closure(prerequisites: DataFrame) -> DataFrame:
     """(course_id, required, depth): every course reachable, with its shortest chain length."""
     edges = materialize(course_edges(prerequisites))
     step = edges.select(F.col("course_id").alias("via"), F.col("required").alias("next"))
     reached = materialize(edges.withColumn("depth", F.lit(1)))
     frontier = reached
     depth = 1
-    while max_rounds is None or depth < max_rounds:
+    while True:
         extended = (frontier.join(step, frontier["required"] == step["via"])
                     .select("course_id", F.col("next").alias("required"))
                     .distinct()

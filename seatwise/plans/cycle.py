@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.operators.add_drop import apply_add_drop
+from seatwise.operators.add_drop import AddDropRun, apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades
 from seatwise.plans.reports import enrollment_report
@@ -167,12 +167,16 @@ def write_reject_log(log: DataFrame, path: str) -> None:
 def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:
     """Adds refused for lack of seats, per offering, and who is still without a seat."""
     stored = load_tables(spark, root)
-    lines = feeds.read_feed(spark, root, "add_drop_feed")
-    run = apply_add_drop(stored, lines)
-    parsed = feeds.parse_add_drop_lines(lines).select("seq", "course_id", "term_code", "student_id")
-    refused = (run.outcomes.filter(F.col("reason") == "OVER_CAPACITY").select("seq")
-               .join(parsed, "seq"))
-    per_student = refused.groupBy("course_id", "term_code", "student_id").agg(F.count(F.lit(1)).alias("n"))
+    run = apply_add_drop(stored, feeds.read_feed(spark, root, "add_drop_feed"))
+    return unmet_demand(run, stored)
+
+
+def unmet_demand(run: AddDropRun, stored: Tables) -> DataFrame:
+    """The refusals of one run; a student is the id text as sent, seated under the id as stored."""
+    refused = run.requests.filter(F.col("reason") == "OVER_CAPACITY").select(
+        F.col("key_course").alias("course_id"), "term_code", F.col("student_id").alias("sent_id"),
+        F.col("key_student").alias("student_id"))
+    per_student = refused.groupBy(*ENROLLMENT_KEY, "sent_id").agg(F.count(F.lit(1)).alias("n"))
     seated = run.tables.enrollments.select(*ENROLLMENT_KEY).withColumn("seated", F.lit(True))
     per_student = per_student.join(seated, ENROLLMENT_KEY, "left")
     per_offering = per_student.groupBy("course_id", "term_code").agg(
@@ -192,10 +196,10 @@ def request_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     Cut-off lines have no term and no parsed kind; they count under a null
     term with kind ``unread``.
     """
-    lines = feeds.read_feed(spark, root, "add_drop_feed")
-    run = apply_add_drop(load_tables(spark, root), lines)
-    parsed = feeds.parse_add_drop_lines(lines).select("seq", "term_code", "is_add", "student_id")
-    judged = run.outcomes.join(parsed, "seq", "left")
+    run = apply_add_drop(load_tables(spark, root), feeds.read_feed(spark, root, "add_drop_feed"))
+    unread = run.outcomes.filter(F.col("seq").isNull()).select("status", "reason")
+    judged = run.requests.select("term_code", "is_add", "student_id", "status", "reason").unionByName(
+        unread, allowMissingColumns=True)
     kind = (F.when(F.col("is_add").isNull(), F.lit("unread"))
             .when(F.col("is_add"), F.lit("add")).otherwise(F.lit("drop")))
     return (judged.withColumn("kind", kind)

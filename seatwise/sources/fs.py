@@ -3,6 +3,8 @@ version folders work the same on local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,11 +25,21 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
-    fs, hpath = _fs(spark, path)
+    """Create a small file; fails if it already exists.
+
+    The text goes to a hidden file that is then renamed, so a stop in between
+    never leaves a file that is empty or cut short.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    fs, hpath = _fs(spark, draft)
     out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not rename(spark, draft, path):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -47,10 +59,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder, without hidden files."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
+    names = (str(status.getPath().getName()) for status in fs.listStatus(hpath))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:

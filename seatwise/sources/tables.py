@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import schemas
 
-# Reference tables (catalog and students) are small next to enrollments and
-# the feeds; repeated copies of a row are removed on read.  Enrollments are
-# promised to hold no repeated row and are read as they are.
-_DEDUPED_ON_READ = ("students", "courses", "course_offerings", "prerequisites")
+# Catalog tables are small; repeated copies of a row are removed on read.
+# Students and enrollments grow with the data, hold no repeated row and are
+# read as they are.
+_DEDUPED_ON_READ = ("courses", "course_offerings", "prerequisites")
 
 
 def table_path(root: str, name: str) -> str:
