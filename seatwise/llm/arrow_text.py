@@ -3,7 +3,7 @@
 A text column reaches a Python task as one byte buffer with offsets.  Words
 are found on that buffer at once, and a word's 64-bit hash is a polynomial in
 its bytes, taken from prefix sums, so no Python object is made for a word.
-Work arrays cover a few megabytes at a time however long a text is.
+Work arrays cover half a megabyte of text at a time however long a text is.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK = 2 << 20
+BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1B54A32D192ED03
 
