@@ -101,8 +101,8 @@ class Codec:
     size.
     """
 
-    _CACHED_CUTS = 300_000
-    _CACHED_CHARACTERS = 16 << 20
+    _CACHED_CUTS = 100_000
+    _CACHED_CHARACTERS = 4 << 20
 
     def __init__(self, data: bytes):
         pieces, trainer, normaliser = read_model(data)
@@ -171,6 +171,8 @@ _loaded: dict[str, Codec] = {}
 def _codec(name: str) -> Codec:
     if name not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        # Every task has a pool of its own; each thread keeps memory.
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         with open(SparkFiles.get(name), "rb") as file:
             _loaded[name] = Codec(file.read())
     return _loaded[name]
@@ -195,7 +197,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
-        for batch in small_batches(batches, text, 2 << 20):
+        for batch in small_batches(batches, text, 1 << 20):
             texts = batch.column(text).to_pylist()
             found = codec.encode(texts)
             sizes = np.cumsum([0, *(0 if i is None else len(i) for i in found)]).astype(np.int32)
