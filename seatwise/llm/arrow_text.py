@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BLOCK = 1 << 19
@@ -35,17 +35,16 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_cache: dict[tuple[int, int], np.ndarray] = {}
+_cache: dict[int, np.ndarray] = {}
 
 
 def _cached_powers(base: int, n: int) -> np.ndarray:
-    size = 1 << max(10, (n - 1).bit_length())
-    if (base, size) not in _cache:
-        powers = _powers(base, size)
-        if size > 4 * BLOCK:
+    if base not in _cache or len(_cache[base]) < n:
+        powers = _powers(base, 1 << max(10, (n - 1).bit_length()))
+        if n > 4 * BLOCK:
             return powers[:n]
-        _cache[base, size] = powers
-    return _cache[base, size][:n]
+        _cache[base] = powers
+    return _cache[base][:n]
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
@@ -122,6 +121,11 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in batches of a few megabytes, however long its rows are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def schema_with(rows: DataFrame, more: str) -> StructType:
     """The schema of ``rows`` followed by the fields in ``more`` (name type, ...)."""
     return StructType([*rows.schema.fields, *StructType.fromDDL(more).fields])

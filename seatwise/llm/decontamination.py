@@ -105,6 +105,7 @@ def find_benchmark_text(docs: DataFrame, items: pa.Table, window: int = 10, slop
     groups = [(np.searchsorted(terms, w), item) for w, item in groups]
     kept = [c for c in docs.columns if c not in (name, words)]
     schema = schema_with(docs.select(*kept), f"{words} long, {name} {MATCH_TYPE}")
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((terms, groups, ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

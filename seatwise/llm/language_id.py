@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.arrow_text import bound_batches
+
 BUCKETS = 1 << 16
 #: Labelled rows per language that the classifier is fitted on, about.
 ROWS_PER_LANGUAGE = 3000
@@ -134,6 +136,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
     on about ``rows_per_language`` rows of each language, chosen by a hash of
     the text; a fifth of them sets the temperature.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(text, lang)
     sizes = {r[0]: r[1] for r in docs.groupBy(lang).count().collect()}
     if not sizes:
@@ -175,6 +178,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text", name: str
     kept = [c for c in docs.columns if c not in (name, score)]
     if model is None:
         return docs.select(*kept, F.lit(UNDETERMINED).alias(name), F.lit(0.0).alias(score))
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(f"{name} string, {score} double")

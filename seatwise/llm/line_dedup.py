@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import byte_buffer, find_words, gram_hashes, small_batches
+from seatwise.llm.arrow_text import bound_batches, byte_buffer, find_words, gram_hashes, small_batches
 from seatwise.session import materialize
 
 _LINE = np.arange(256) != 10
@@ -52,6 +52,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     ``window`` lines on each side of a fingerprint; behind that stands the
     next fingerprint.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.where(F.col(text).isNotNull()).select(F.col(id_col).alias("doc"), _row_key(id_col, text).alias("row"), text)
     kind = dict(rows.dtypes)["doc"]
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import byte_buffer, find_words, gram_hashes, range_hashes, schema_with, small_batches
+from seatwise.llm.arrow_text import (bound_batches, byte_buffer, find_words, gram_hashes, range_hashes, schema_with,
+                                     small_batches)
 from seatwise.llm.fm_index import FmIndex
 from seatwise.session import materialize
 
@@ -106,6 +107,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
 
     ``row`` is the hash of id and text.  Rows without an id or a text take no part.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     rows = rows.select("doc", F.xxhash64("doc", "text").alias("row"), "text")
     runs = materialize(_runs(rows, length, length // 2))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from seatwise.llm.arrow_text import schema_with, small_batches
+from seatwise.llm.arrow_text import bound_batches, schema_with, small_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
@@ -193,6 +193,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids
     """
     kept = [c for c in docs.columns if c not in (ids, round_trip)]
     names = [*kept, ids, *([round_trip] if round_trip else [])]
+    bound_batches(docs.sparkSession)
     name = _send_model(docs.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import byte_buffer, schema_with, small_batches
+from seatwise.llm.arrow_text import bound_batches, byte_buffer, schema_with, small_batches
 from seatwise.llm.components import connected_components
 from seatwise.session import materialize
 
@@ -104,6 +104,7 @@ def fingerprint(raw: bytes, shingle: int = 3) -> int:
 
 def add_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Replace the text column by its SimHash as a signed 64-bit integer."""
+    bound_batches(docs.sparkSession)
     others = [c for c in docs.columns if c not in (text, name)]
     schema = schema_with(docs.select(*others), f"{name} long")
 
