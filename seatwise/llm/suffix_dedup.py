@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.sequence import with_sequence
-from seatwise.llm.arrow_text import BLOCK, byte_buffer, mix, schema_with, small_batches
+from seatwise.llm.arrow_text import BLOCK, bound_batches, byte_buffer, mix, schema_with, small_batches
 from seatwise.session import materialize
 
 _PLACE_BITS = 31
@@ -84,14 +84,15 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "
     ``n_spans`` (runs deleted).  Null texts count as empty.  Rows that agree in
     id and text count as one document; rows without an id stay whole.
     """
+    bound_batches(docs.sparkSession)
     run = length // 3
     rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.select("doc", F.xxhash64("doc", "text").alias("row"), F.xxhash64("text").alias("content"),
                        F.octet_length("text").alias("size"), "text").where(F.col("doc").isNotNull() & (F.col("size") >= length))
     # Copies of a whole text are repeats from end to end; only the first copy is searched.
-    first = rows.groupBy("content", "size").agg(F.min(F.struct("doc", "row")).alias("first")).select("first.*")
-    numbers = materialize(with_sequence(first, ["doc", "row"], "number").select("row", "number"))
-    texts = rows.join(numbers, "row").dropDuplicates(["row"]).select("number", "text")
+    first = rows.groupBy("content", "size").agg(F.min(F.struct("doc", "row")).alias("first")).select("first.*", "size")
+    numbers = materialize(with_sequence(first, ["doc", "row"], "number").select("row", "number", "size"))
+    texts = rows.select("row", "text").join(numbers, "row").dropDuplicates(["row"]).select("number", "text")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -108,11 +109,12 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(places))], ["rank", "place"])
 
     ranked = materialize(texts.mapInArrow(choose, "rank long, place long"))
-    again = ranked.groupBy("rank").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least < most")
+    again = ranked.groupBy("rank").agg(F.count("*").alias("places")).where("places > 1")
     near = (ranked.join(again.select("rank"), "rank")
             .groupBy(F.shiftright("place", _PLACE_BITS).alias("number"))
             .agg(F.collect_set(F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")).alias("places")))
-    texts = materialize(texts.join(near, "number"))
+    near = materialize(numbers.join(near, "number"))
+    texts = rows.select("row", "text").join(near, "row").dropDuplicates(["row"]).select("number", "text", "places")
 
     def rank_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
@@ -147,7 +149,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "
                 spans.append(edges.astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("number"), pa.array(spans, pa.list_(pa.int32()))], ["number", "edges"])
 
-    spans = (texts.select("number", "places", F.octet_length("text").alias("size")).join(firsts, "number", "left")
+    spans = (near.select("number", "places", "size").join(firsts, "number", "left")
              .mapInArrow(cover, "number long, edges array<int>"))
     spans = numbers.join(spans, "number", "left").select(F.col("row").alias("_row"), F.lit(True).alias("_searched"), F.col("edges").alias("_edges"))
     others = [c for c in docs.columns if c not in (text, "n_bytes", "n_removed", "n_spans")]
