@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import ALNUM, byte_buffer, find_words, lower_ascii, schema_with, small_batches
+from seatwise.llm.arrow_text import (ALNUM, bound_batches, byte_buffer, find_words, lower_ascii, schema_with,
+                                     small_batches)
 
 #: Benchmark rows sent to the tasks at once.
 ITEMS_PER_BLOCK = 20_000
