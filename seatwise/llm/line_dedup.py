@@ -3,9 +3,11 @@
 A document is a sequence of line hashes.  Hashes of ``gram`` consecutive lines
 are taken, and of every ``window`` consecutive ones the least is selected as a
 fingerprint.  Two documents that share ``window + gram - 1`` lines in a row
-therefore share a fingerprint, however the rest differs.  Each fingerprint's
-positions are joined with its first one; from there the match is extended both
-ways while the lines agree, and the later copy's lines are deleted.
+therefore share a fingerprint, however the rest differs.  A fingerprint's lines
+are looked up alone and together with each number of lines before or behind
+them, up to ``window - 1``; behind that stands the next fingerprint.  Each such
+run has a first place of its own, and its lines are deleted everywhere else, so
+it does not matter between which other lines a fingerprint stands first.
 """
 
 from __future__ import annotations
@@ -32,13 +34,6 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.arange(len(views)) + window - 1 - views.argmin(axis=1))
 
 
-def _equal_length(left: str, right: str) -> Column:
-    """Number of leading entries in which two arrays agree."""
-    differs = F.zip_with(left, right, lambda a, b: ~a.eqNullSafe(b) | a.isNull() | b.isNull())
-    first = F.array_position(differs, True)
-    return F.when(first > 0, first - 1).otherwise(F.size(differs)).cast("int")
-
-
 def _row_key(id_col: str, text: str) -> Column:
     return F.xxhash64(id_col, text)
 
@@ -48,9 +43,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Lines that are empty are not counted as lines.  A line is listed only if
     an equal one stands earlier (smaller id, or earlier in the row), within a
-    run of ``gram`` equal lines or more.  A match is extended by up to
-    ``window`` lines on each side of a fingerprint; behind that stands the
-    next fingerprint.
+    run of ``gram`` equal lines or more.
     """
     bound_batches(docs.sparkSession)
     rows = docs.where(F.col(text).isNotNull()).select(F.col(id_col).alias("doc"), _row_key(id_col, text).alias("row"), text)
@@ -61,34 +54,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             data, offsets = byte_buffer(batch.column(text))
             lines = find_words(data, offsets, _LINE)
             breaks = np.concatenate([[0], np.cumsum(~_LINE[data])])
-            source, at, left, right, prints = [], [], [], [], []
-            for i, (a, b) in enumerate(zip(lines.first, lines.first[1:])):
-                hashes = lines.hashes[a:b].view(np.int64)
-                grams = gram_hashes(lines.hashes[a:b], gram).view(np.int64)
-                numbers = breaks[lines.starts[a:b]] - breaks[offsets[i]]
-                for p in winnow(grams, window).tolist():
-                    source.append(i)
-                    prints.append(grams[p])
-                    at.append(numbers[max(0, p - window):p + gram + window])
-                    left.append(hashes[max(0, p - window):p][::-1])
-                    right.append(hashes[p + gram:p + gram + window])
-            index = pa.array(source, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(index), batch.column("row").take(index), pa.array(prints, pa.int64()),
-                 pa.array(at, pa.list_(pa.int32())), pa.array(left, pa.list_(pa.int64())), pa.array(right, pa.list_(pa.int64()))],
-                ["doc", "row", "print", "lines", "before", "after"])
-
-    found = materialize(rows.mapInArrow(run, f"doc {kind}, row long, print long, lines array<int>, before array<long>, after array<long>"))
-    place = F.struct("doc", "row", F.element_at("lines", F.size("before") + 1).alias("line"))
-    found = found.withColumn("place", place)
-    first = found.groupBy("print").agg(
-        F.min("place").alias("first"), F.count("*").alias("n"),
-        F.min_by(F.struct("before", "after"), "place").alias("context")).where("n > 1")
-    matches = (found.join(first, "print").where("place > first")
-               .select("row", "lines", "before", "after", F.col("context.before").alias("before0"), F.col("context.after").alias("after0")))
-    start = F.size("before") - _equal_length("before", "before0")
-    length = _equal_length("before", "before0") + gram + _equal_length("after", "after0")
-    return (matches.select("row", F.explode(F.slice("lines", start + 1, length)).alias("line"))
+            owner = np.repeat(np.arange(len(batch)), np.diff(lines.first))
+            numbers = breaks[lines.starts] - breaks[offsets[owner]]
+            grams = gram_hashes(lines.hashes, gram).view(np.int64)
+            prints = np.concatenate([np.zeros(0, np.int64)] + [
+                a + winnow(grams[a:b - gram + 1], window) for a, b in zip(lines.first, lines.first[1:]) if b - a >= gram])
+            for size in range(gram, gram + window):
+                starts = np.unique(np.concatenate([prints, prints + gram - size]))
+                starts = starts[(starts >= 0) & (starts + size <= len(owner))]
+                starts = starts[owner[starts] == owner[starts + size - 1]]
+                index = pa.array(owner[starts])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc").take(index), batch.column("row").take(index),
+                     pa.array(gram_hashes(lines.hashes, size)[starts].view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1) * size, pa.int32()),
+                                              pa.array(numbers[starts[:, None] + np.arange(size)].ravel(), pa.int32()))],
+                    ["doc", "row", "run", "lines"])
+
+    found = materialize(rows.mapInArrow(run, f"doc {kind}, row long, run long, lines array<int>"))
+    found = found.withColumn("place", F.struct("doc", "row", F.element_at("lines", 1).alias("line")))
+    first = materialize(found.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    return (found.join(first, "run").where("place > first").select("row", F.explode("lines").alias("line"))
             .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
