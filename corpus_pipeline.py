@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines; drop documents of which nothing is left."""
+    """Delete later copies of repeated lines; drop documents of which nothing is left."""
     cleaned = drop_repeated_lines(docs, removed="_removed")
     left = (F.col("_removed") == 0) | F.col("text").rlike(r"[^\x09-\x0D ]")
     return cleaned.where(left).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

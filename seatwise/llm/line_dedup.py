@@ -1,4 +1,4 @@
-"""Delete runs of lines that repeat earlier ones, found by winnowing.
+"""Delete lines that repeat earlier ones, found by winnowing.
 
 A document is a sequence of line hashes.  Hashes of ``gram`` consecutive lines
 are taken, and of every ``window`` consecutive ones the least is selected as a
@@ -8,6 +8,9 @@ are looked up alone and together with each number of lines before or behind
 them, up to ``window - 1``; behind that stands the next fingerprint.  Each such
 run has a first place of its own, and its lines are deleted everywhere else, so
 it does not matter between which other lines a fingerprint stands first.
+
+A line that is long enough to mean something alone is such a run by itself.
+Shorter ones, such as a bracket or a heading of one word, need equal neighbours.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import bound_batches, byte_buffer, find_words, gram_hashes, small_batches
+from seatwise.llm.arrow_text import NOT_SPACE, Words, bound_batches, byte_buffer, find_words, gram_hashes, small_batches
 from seatwise.session import materialize
 
 _LINE = np.arange(256) != 10
+#: Lines of so many words, or so many bytes where words are not set apart, are deleted without equal neighbours too.
+ALONE_WORDS = 3
+ALONE_BYTES = 30
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -34,6 +40,16 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.arange(len(views)) + window - 1 - views.argmin(axis=1))
 
 
+def _stands_alone(data: np.ndarray, lines: Words) -> np.ndarray:
+    """Whether each line is long enough to be looked up by itself."""
+    inside = NOT_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[lines.starts] = inside[lines.starts]
+    words = np.concatenate([[0], np.cumsum(begins)])
+    return (words[lines.ends] - words[lines.starts] >= ALONE_WORDS) | (lines.ends - lines.starts >= ALONE_BYTES)
+
+
 def _row_key(id_col: str, text: str) -> Column:
     return F.xxhash64(id_col, text)
 
@@ -42,8 +58,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """(row, lines): the numbers of the lines to delete, by row key, from 0.
 
     Lines that are empty are not counted as lines.  A line is listed only if
-    an equal one stands earlier (smaller id, or earlier in the row), within a
-    run of ``gram`` equal lines or more.
+    an equal one stands earlier (smaller id, or earlier in the row), and it is
+    long enough to stand alone or within a run of ``gram`` equal lines or more.
     """
     bound_batches(docs.sparkSession)
     rows = docs.where(F.col(text).isNotNull()).select(F.col(id_col).alias("doc"), _row_key(id_col, text).alias("row"), text)
@@ -59,10 +75,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             grams = gram_hashes(lines.hashes, gram).view(np.int64)
             prints = np.concatenate([np.zeros(0, np.int64)] + [
                 a + winnow(grams[a:b - gram + 1], window) for a, b in zip(lines.first, lines.first[1:]) if b - a >= gram])
+            runs = [(1, np.flatnonzero(_stands_alone(data, lines)))]
             for size in range(gram, gram + window):
                 starts = np.unique(np.concatenate([prints, prints + gram - size]))
                 starts = starts[(starts >= 0) & (starts + size <= len(owner))]
-                starts = starts[owner[starts] == owner[starts + size - 1]]
+                runs.append((size, starts[owner[starts] == owner[starts + size - 1]]))
+            for size, starts in runs:
                 index = pa.array(owner[starts])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(index), batch.column("row").take(index),
@@ -85,10 +103,11 @@ def _without(text: str, gone: np.ndarray) -> str:
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", gram: int = 2, window: int = 2,
                         removed: str | None = None) -> DataFrame:
-    """Delete later copies of repeated runs of lines from every row's text.
+    """Delete later copies of repeated lines from every row's text.
 
-    Every run of ``gram + window - 1`` lines or more that stands earlier is
-    found; shorter ones of at least ``gram`` lines may be.  Null texts and
+    Every line of ``ALONE_WORDS`` words or ``ALONE_BYTES`` bytes that stands
+    earlier is found, and so is every run of ``gram + window - 1`` shorter
+    lines or more; runs of at least ``gram`` short lines may be.  Null texts and
     texts without repeats stay as they are.  Rows of which nothing is left
     keep an empty text.  ``removed`` names a column for the number of lines
     deleted.
@@ -108,6 +127,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
 
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without later copies of repeated runs of lines."""
+    """Every document's text without later copies of repeated lines."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return drop_repeated_lines(docs, removed="n_removed").select("doc_id", "n_removed", "text")
