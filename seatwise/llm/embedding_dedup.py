@@ -25,6 +25,8 @@ from seatwise.session import materialize, shuffle_partitions
 TRAINING_ROWS = 20_000
 #: Larger buckets are compared in blocks of this size.
 BLOCK_ROWS = 1500
+#: Keys get shorter, and buckets larger, before there are more tables than this.
+MOST_TABLES = 256
 
 
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 25) -> np.ndarray:
@@ -37,11 +39,21 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 25) -> np.ndarra
     return rotation
 
 
-def table_plan(rows: int, width: int, threshold: float, recall: float) -> tuple[int, int]:
-    """(bits of a key, number of tables) for so many vectors of ``width`` dimensions."""
+def table_plan(rows: int, width: int, threshold: float, recall: float, length: float = 1.0) -> tuple[int, int]:
+    """(bits of a key, number of tables) for so many vectors of ``width`` dimensions.
+
+    ``length`` is what unit vectors measure from their centre.  Seen from
+    there, two of them at the threshold are further apart in angle the shorter
+    it is.
+    """
     bits = min(width, 40, max(6, math.ceil(math.log2(max(rows, 2))) - 3))
-    meet = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, max(1, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
+    cosine = min(threshold, max(-0.99, 1 - (1 - threshold) / max(length, 1e-9) ** 2))
+    side = 1 - math.acos(cosine) / math.pi
+    while True:
+        tables = max(1, math.ceil(math.log(1 - recall) / math.log1p(-side ** bits)))
+        if tables <= MOST_TABLES or bits == 1:
+            return bits, tables
+        bits -= 1
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -129,7 +141,9 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
     centre = points.mean(axis=0)
     good = good.where(F.size("vector") == width)
     unique = materialize(good.groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("copies")))
-    bits, tables = table_plan(unique.count(), width, threshold, recall)
+    # Nearly all vectors are at least this far from the centre.
+    length = float(np.quantile(np.linalg.norm(points - centre, axis=1), 0.05))
+    bits, tables = table_plan(unique.count(), width, threshold, recall, length)
     slices = width // bits
     rotations = np.concatenate([learn_rotation(points - centre, seed)[:, :slices * bits] for seed in range(-(-tables // slices))],
                                axis=1)[:, :tables * bits]

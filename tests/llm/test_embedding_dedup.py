@@ -36,3 +36,15 @@ def test_odd_vectors_copies_and_large_buckets(spark, monkeypatch):
     assert all(found[i + 5].component_id == 5 for i in range(69))
     assert all(found[i + 5].n_links == 0 and found[i + 5].component_id == i + 5 for i in range(len(rows), len(rows + odd)))
     assert similar_vectors(frame.limit(0)).count() == 0
+
+
+def test_recall_with_a_large_common_part(spark):
+    rng = np.random.default_rng(4)
+    apart = rng.normal(size=(2, 2000, 63))
+    apart /= np.linalg.norm(apart, axis=2, keepdims=True)
+    near = 0.78 * apart[0] + (1 - 0.78 ** 2) ** 0.5 * apart[1]
+    rows = np.concatenate([apart[0], near])
+    rows = np.column_stack([np.full(len(rows), 0.77), rows * (1 - 0.77 ** 2) ** 0.5])
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>")
+    found = sum(r.n_links for r in similar_vectors(frame).collect())
+    assert found >= 0.95 * plain_links(rows.astype(np.float32)).sum() > 1000
