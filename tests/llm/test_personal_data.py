@@ -53,3 +53,10 @@ def test_checksums_and_context_decide_the_other_kinds():
     assert text_spans(TEXTS[12]) == []
     card = "4111 1111 1111 1111"
     assert text_spans(f"my credit card {card}")[0][3] > text_spans(card)[0][3] == pytest.approx(0.8)
+
+
+def test_ibans_end_before_other_capitals_and_digits():
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, want in [(f"{german} EUR 500", [german]), ("DE89370400440532013000 A new account", ["DE89370400440532013000"]),
+                       (f"AB12 {german} {british} 7", [german, british]), (f"{german}1", [])]:
+        assert [text[a:b] for kind, a, b, _ in text_spans(text) if kind == "iban"] == want
