@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.fields import is_null_word
@@ -61,3 +61,24 @@ def apply_grades(enrollments: DataFrame, lines: DataFrame, seq_offset: int = 0)
     judged = judge_grade_lines(parse_grade_lines(lines, seq_offset), enrollments)
     outcomes = cut_rows.unionByName(judged.select("file_name", "line_no", "seq", "status", "reason"))
     return GradeLoad(enrollments=apply_grade_updates(enrollments, judged), outcomes=outcomes)
+
+
+def grade_history(enrollments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every grade that each enrollment has held: the stored one (step 0), then one step per change.
+
+    Lines that are refused, match no row or repeat the grade held give no step.
+    """
+    applied = judge_grade_lines(parse_grade_lines(lines), enrollments).where(F.col("status") == "applied")
+    stored = enrollments.select(*ENROLLMENT_KEY, F.lit(0).cast("bigint").alias("seq"), "grade")
+    in_order = Window.partitionBy(*ENROLLMENT_KEY).orderBy("seq")
+    # Enrollments without an applied line need no ordering.
+    regraded = applied.select(*ENROLLMENT_KEY).distinct()
+    held = stored.join(regraded, ENROLLMENT_KEY, "left_semi").unionByName(
+        applied.select(*ENROLLMENT_KEY, "seq", "grade", "file_name", "line_no"), allowMissingColumns=True)
+    changes = held.withColumn(
+        "changed", (F.col("seq") == 0) | ~F.col("grade").eqNullSafe(F.lag("grade").over(in_order)))
+    steps = (changes.where("changed").withColumn("step", F.row_number().over(in_order) - 1)
+             .unionByName(stored.join(regraded, ENROLLMENT_KEY, "left_anti").withColumn("step", F.lit(0)), allowMissingColumns=True))
+    arrivals = lines.select("file_name", "line_no", "received_at")
+    return steps.join(arrivals, ["file_name", "line_no"], "left").select(
+        *ENROLLMENT_KEY, F.col("step").cast("int"), "grade", "file_name", "line_no", "received_at")

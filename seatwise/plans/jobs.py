@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise import schemas
-from seatwise.operators import analytics, checks, forecast, graph, maintenance
+from seatwise.operators import analytics, checks, difficulty, forecast, graph, maintenance, schedule, seats, timetable
 from seatwise.operators.add_drop import OUTCOME_COLUMNS, apply_add_drop
 from seatwise.operators.catalog import load_catalog
-from seatwise.operators.grades import apply_grades
+from seatwise.operators.grades import apply_grades, grade_history
+from seatwise.operators.id_suggestions import suggest_student_ids as suggest_ids
 from seatwise.operators.students import register_students
 from seatwise.plans import cycle, reports, text_reports
 from seatwise.sources import feeds
@@ -262,6 +263,20 @@ def grade_feed_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return apply_grades(read_table(spark, root, "enrollments"), feeds.read_feed(spark, root, "grade_feed")).outcomes
 
 
+def grade_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    return grade_history(read_table(spark, root, "enrollments"), feeds.read_feed(spark, root, "grade_feed"))
+
+
+def seat_release_timeline(spark: SparkSession, root: str) -> DataFrame:
+    stored, lines = load_tables(spark, root), feeds.read_feed(spark, root, "add_drop_feed")
+    return seats.seat_release_timeline(apply_add_drop(stored, lines), stored.enrollments, lines)
+
+
+def suggest_student_ids(spark: SparkSession, root: str) -> DataFrame:
+    requests = feeds.parse_add_drop_feed(spark, root)
+    return suggest_ids(requests, register_students(read_table(spark, root, "students"), requests).students)
+
+
 # --- maintenance ------------------------------------------------------------
 
 def delete_where(spark: SparkSession, root: str, course_id: str = "WRIT 100") -> DataFrame:
@@ -299,6 +314,18 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.demand_forecast(load_tables(spark, root))
 
 
+def exam_timetable(spark: SparkSession, root: str, term_code: int = 202605, sittings: int = 10) -> DataFrame:
+    return timetable.exam_timetable(read_table(spark, root, "enrollments"), term_code, sittings)
+
+
+def earliest_course_terms(spark: SparkSession, root: str) -> DataFrame:
+    return schedule.earliest_course_terms(read_table(spark, root, "course_offerings"), read_table(spark, root, "prerequisites"))
+
+
+def course_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    return difficulty.course_difficulty(read_table(spark, root, "enrollments"))
+
+
 def registration_cycle(spark: SparkSession, root: str) -> DataFrame:
     return cycle.registration_cycle(spark, root)
 

@@ -82,6 +82,11 @@ def readable_lines(lines: DataFrame) -> DataFrame:
     return split.filter(~F.col("is_empty") & ~F.col("cut_off"))
 
 
+def with_arrival(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add when each row's feed line landed (``received_at``)."""
+    return rows.join(lines.select("file_name", "line_no", "received_at"), ["file_name", "line_no"])
+
+
 def _typed_and_numbered(lines: DataFrame, typed: list, offset: int, numbered: bool) -> DataFrame:
     """Readable lines projected to ``typed`` columns, then numbered.
 
