@@ -1,10 +1,9 @@
 """Composite registrar jobs built from the loads.
 
-* ``registration_cycle``: catalog feed, then requests, then grades, then the
-  enrollment summary over the final tables.  ``run_registration_cycle``
-  writes each step's tables as a new version, restarts after a stop from the
-  last completed step and publishes the version only when every step is done.
-* ``apply_add_drop_atomic``: the add/drop load, all or nothing.
+* ``run_registration_cycle``: catalog feed, then requests, then grades, then
+  the enrollment summary over the final tables.  It writes each step's tables
+  as a new version, restarts after a stop from the last completed step and
+  publishes the version only when every step is done.
 * ``enrollment_changes``: change feed between the stored enrollments and the
   enrollments after one run of the request and grade feeds.
 * ``reject_log``: every refused feed line of the three loads, with its text.
@@ -23,31 +22,12 @@ from seatwise.operators.add_drop import AddDropRun, apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades
 from seatwise.plans.reports import enrollment_report
-from seatwise.session import materialize
 from seatwise.sources import feeds, fs
 from seatwise.sources.tables import Tables, load_tables, save_tables, write_table
 
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
 
 
-def cycle_tables(spark: SparkSession, root: str) -> Tables:
-    """Tables after catalog, request and grade loads, each on the previous step's tables."""
-    stored = load_tables(spark, root)
-    catalog = load_catalog(stored, feeds.read_feed(spark, root, "course_feed")).tables
-    # The loaded catalog is read by several joins of the request step; store it once.
-    catalog = catalog.with_(courses=materialize(catalog.courses),
-                            course_offerings=materialize(catalog.course_offerings),
-                            prerequisites=materialize(catalog.prerequisites))
-    requests = apply_add_drop(catalog, feeds.read_feed(spark, root, "add_drop_feed"))
-    graded = apply_grades(requests.tables.enrollments, feeds.read_feed(spark, root, "grade_feed"))
-    return requests.tables.with_(enrollments=graded.enrollments)
-
-
-def registration_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """Enrollment summary after the full batch cycle."""
-    return enrollment_report(cycle_tables(spark, root))
-
-
 def run_registration_cycle(spark: SparkSession, root: str, out_root: str, version: str) -> str:
     """Run the cycle into ``out_root/version``, resuming completed steps.
 
@@ -107,14 +87,6 @@ def _grades_step(spark: SparkSession, root: str, requests_dir: str):
 
 # --- all-or-nothing and change feed ----------------------------------------
 
-def apply_add_drop_atomic(spark: SparkSession, root: str) -> DataFrame:
-    """Enrollments after the add/drop load, or unchanged if any request is refused."""
-    stored = load_tables(spark, root)
-    run = apply_add_drop(stored, feeds.read_feed(spark, root, "add_drop_feed"))
-    refused = not run.outcomes.filter(F.col("status") == "rejected").isEmpty()
-    return stored.enrollments if refused else run.tables.enrollments
-
-
 def enrollment_changes(spark: SparkSession, root: str) -> DataFrame:
     """Keys added, dropped or regraded by one run of the request and grade feeds."""
     stored = load_tables(spark, root)
@@ -160,10 +132,6 @@ def reject_log(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def write_reject_log(log: DataFrame, path: str) -> None:
-    log.write.mode("errorifexists").partitionBy("feed").parquet(path)
-
-
 def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:
     """Adds refused for lack of seats, per offering, and who is still without a seat."""
     stored = load_tables(spark, root)

@@ -5,6 +5,10 @@ tables (``students``, ``courses``, ``course_offerings``, ``prerequisites``,
 ``enrollments``) and feeds (``course_feed``, ``add_drop_feed``,
 ``grade_feed``), and returns a lazy DataFrame.  Parameters a caller would
 choose (an offering, a student, a term) are keyword arguments.
+
+Jobs that change tables save them with their log as a new version of
+``store``, and return what they saved.  Without a store they use a new
+folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise import schemas
-from seatwise.operators import analytics, checks, difficulty, forecast, graph, maintenance, schedule, seats, timetable
+from seatwise.operators import analytics, checks, difficulty, forecast, graph, schedule, seats, timetable
 from seatwise.operators.add_drop import OUTCOME_COLUMNS, apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades, grade_history
 from seatwise.operators.id_suggestions import suggest_student_ids as suggest_ids
 from seatwise.operators.students import register_students
-from seatwise.plans import cycle, reports, text_reports
+from seatwise.plans import cycle, loads, reports, text_reports
+from seatwise.session import materialize
 from seatwise.sources import feeds
 from seatwise.sources.tables import load_tables, read_table, table_path
+from seatwise.sources.versions import Draft
 from seatwise.streaming import incremental
+from seatwise.streaming.incremental import scratch_root
 
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
 
@@ -40,6 +47,13 @@ def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             for name, schema in schemas.TABLES.items()}
 
 
+def _saved_log(spark: SparkSession, store: str | None, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish a log of its own and read it back."""
+    draft = Draft(spark, store or scratch_root(spark, "store"))
+    draft.log(name, rows, partition_by)
+    return draft.publish().log(name)
+
+
 # --- reports --------------------------------------------------------------
 
 def enrollment_report(spark: SparkSession, root: str) -> DataFrame:
@@ -75,16 +89,26 @@ def roster_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.roster_summary(load_tables(spark, root))
 
 
-def enrollment_text(spark: SparkSession, root: str) -> DataFrame:
-    return text_reports.enrollment_text(load_tables(spark, root))
+def enrollment_text(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The lines of the summary, also written to ``folder`` as text."""
+    lines = materialize(text_reports.enrollment_text(load_tables(spark, root)))
+    text_reports.write_lines(lines, folder or scratch_root(spark, "enrollment-text"))
+    return lines
 
 
-def class_list_text(spark: SparkSession, root: str) -> DataFrame:
-    return text_reports.class_list_text(load_tables(spark, root))
+def class_list_text(spark: SparkSession, root: str, course_id: str | None = None, term_code: int | None = None,
+                    folder: str | None = None) -> DataFrame:
+    """The lines of all class lists, or of chosen ones, also written to ``folder`` as one text file each."""
+    lines = materialize(text_reports.class_list_text(load_tables(spark, root), course_id, term_code))
+    text_reports.write_grouped_lines(lines, ["course_id", "term_code"], folder or scratch_root(spark, "class-lists"))
+    return lines
 
 
-def transcript_text(spark: SparkSession, root: str) -> DataFrame:
-    return text_reports.transcript_text(load_tables(spark, root))
+def transcript_text(spark: SparkSession, root: str, student_id: str | None = None, folder: str | None = None) -> DataFrame:
+    """The lines of all transcripts, or of one student's, also written to ``folder`` as one text file each."""
+    lines = materialize(text_reports.transcript_text(load_tables(spark, root), student_id))
+    text_reports.write_grouped_lines(lines, ["student_id"], folder or scratch_root(spark, "transcripts"))
+    return lines
 
 
 # --- aggregate views --------------------------------------------------------
@@ -232,35 +256,39 @@ def feed_file_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # --- loads ----------------------------------------------------------------
 
-def load_catalog_feed(spark: SparkSession, root: str) -> DataFrame:
-    run = load_catalog(load_tables(spark, root), feeds.read_feed(spark, root, "course_feed"))
-    return run.tables.course_offerings
+def load_catalog_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    lines = feeds.read_feed(spark, root, "course_feed")
+    return loads.save_catalog_load(load_tables(spark, root), lines, store or scratch_root(spark, "store")).table("course_offerings")
 
 
-def catalog_feed_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return load_catalog(load_tables(spark, root), feeds.read_feed(spark, root, "course_feed")).outcomes
+def catalog_feed_outcomes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    lines = feeds.read_feed(spark, root, "course_feed")
+    return loads.save_catalog_load(load_tables(spark, root), lines, store or scratch_root(spark, "store")).log("catalog_feed_outcomes")
 
 
-def register_students_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    requests = feeds.parse_add_drop_lines(feeds.read_feed(spark, root, "add_drop_feed"))
-    return register_students(read_table(spark, root, "students"), requests).students
+def register_students_from_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    lines = feeds.read_feed(spark, root, "add_drop_feed")
+    return loads.save_registration(read_table(spark, root, "students"), lines, store or scratch_root(spark, "store")).table("students")
 
 
-def apply_add_drop_feed(spark: SparkSession, root: str) -> DataFrame:
-    return apply_add_drop(load_tables(spark, root), feeds.read_feed(spark, root, "add_drop_feed")).tables.enrollments
+def apply_add_drop_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    lines = feeds.read_feed(spark, root, "add_drop_feed")
+    return loads.save_add_drop_load(load_tables(spark, root), lines, store or scratch_root(spark, "store")).table("enrollments")
 
 
-def add_drop_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def add_drop_outcomes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     run = apply_add_drop(load_tables(spark, root), feeds.read_feed(spark, root, "add_drop_feed"))
-    return run.outcomes.select(*OUTCOME_COLUMNS)
+    return _saved_log(spark, store, "add_drop_outcomes", run.outcomes.select(*OUTCOME_COLUMNS))
 
 
-def apply_grade_feed(spark: SparkSession, root: str) -> DataFrame:
-    return apply_grades(read_table(spark, root, "enrollments"), feeds.read_feed(spark, root, "grade_feed")).enrollments
+def apply_grade_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    enrollments, lines = read_table(spark, root, "enrollments"), feeds.read_feed(spark, root, "grade_feed")
+    return loads.save_grade_load(enrollments, lines, store or scratch_root(spark, "store")).table("enrollments")
 
 
-def grade_feed_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return apply_grades(read_table(spark, root, "enrollments"), feeds.read_feed(spark, root, "grade_feed")).outcomes
+def grade_feed_outcomes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    run = apply_grades(read_table(spark, root, "enrollments"), feeds.read_feed(spark, root, "grade_feed"))
+    return _saved_log(spark, store, "grade_feed_outcomes", run.outcomes)
 
 
 def grade_change_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -279,21 +307,38 @@ def suggest_student_ids(spark: SparkSession, root: str) -> DataFrame:
 
 # --- maintenance ------------------------------------------------------------
 
-def delete_where(spark: SparkSession, root: str, course_id: str = "WRIT 100") -> DataFrame:
+def delete_where(spark: SparkSession, root: str, course_id: str = "WRIT 100", store: str | None = None) -> DataFrame:
     enrollments = read_table(spark, root, "enrollments")
-    return maintenance.delete_ungraded(enrollments, F.col("course_id") == course_id).enrollments
+    return loads.save_deleted_enrollments(
+        enrollments, F.col("course_id") == course_id, store or scratch_root(spark, "store")).table("enrollments")
 
 
-def delete_restrict(spark: SparkSession, root: str, id_suffix: str = "7") -> DataFrame:
+def delete_restrict(spark: SparkSession, root: str, id_suffix: str = "7", store: str | None = None) -> DataFrame:
     t = load_tables(spark, root)
     chosen = t.students.filter(F.col("student_id").endswith(id_suffix)).select("student_id")
-    return maintenance.delete_students(t.students, t.enrollments, chosen).outcomes
+    return loads.save_deleted_students(t, chosen, store or scratch_root(spark, "store")).log("student_deletions")
 
 
 def update_key_cascade(spark: SparkSession, root: str, old_id: str = "V00000003",
-                       new_id: str = "V00999999") -> DataFrame:
-    t = load_tables(spark, root)
-    return maintenance.rename_student(t.students, t.enrollments, old_id, new_id).enrollments
+                       new_id: str = "V00999999", store: str | None = None) -> DataFrame:
+    return loads.save_renamed_student(
+        load_tables(spark, root), old_id, new_id, store or scratch_root(spark, "store")).table("enrollments")
+
+
+def delete_catalog_restrict(spark: SparkSession, root: str, before_term: int = 202601, store: str | None = None) -> DataFrame:
+    return loads.save_deleted_catalog(
+        load_tables(spark, root), before_term, store or scratch_root(spark, "store")).log("catalog_deletions")
+
+
+def update_offering_key_cascade(spark: SparkSession, root: str, old_term: int = 202605, new_term: int = 202606,
+                                store: str | None = None) -> DataFrame:
+    """All rows of the three tables afterwards, with the prerequisite or student as ``other_id``."""
+    saved = loads.save_moved_term(load_tables(spark, root), old_term, new_term, store or scratch_root(spark, "store"))
+    other = {"course_offerings": F.lit(None).cast("string"), "prerequisites": F.col("prereq"), "enrollments": F.col("student_id")}
+    parts = [saved.table(name).select(
+        F.lit(name).alias("table_name"), "course_id", "term_code", other_id.alias("other_id"),
+        (F.col("grade") if name == "enrollments" else F.lit(None).cast("int")).alias("grade")) for name, other_id in other.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # --- graph, forecasts and composite jobs -------------------------------------
@@ -326,20 +371,28 @@ def course_difficulty(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.course_difficulty(read_table(spark, root, "enrollments"))
 
 
-def registration_cycle(spark: SparkSession, root: str) -> DataFrame:
-    return cycle.registration_cycle(spark, root)
+def registration_cycle(spark: SparkSession, root: str, out_root: str | None = None, version: str = "cycle") -> DataFrame:
+    base = cycle.run_registration_cycle(spark, root, out_root or scratch_root(spark, "cycles"), version)
+    return spark.read.parquet(cycle.published(spark, base)["report"]).orderBy("term_code", "course_id")
+
+
+def initial_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Class lists of a registrar set up from its feeds alone."""
+    return reports.class_list(loads.initial_load(spark, root, store or scratch_root(spark, "store")).all_tables())
 
 
-def apply_add_drop_atomic(spark: SparkSession, root: str) -> DataFrame:
-    return cycle.apply_add_drop_atomic(spark, root)
+def apply_add_drop_atomic(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    stored = load_tables(spark, root)
+    saved = loads.save_add_drop_load(stored, feeds.read_feed(spark, root, "add_drop_feed"), store or scratch_root(spark, "store"), atomic=True)
+    return saved.table("enrollments") if "enrollments" in saved.tables else stored.enrollments
 
 
-def enrollment_changes(spark: SparkSession, root: str) -> DataFrame:
-    return cycle.enrollment_changes(spark, root)
+def enrollment_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _saved_log(spark, store, "enrollment_changes", cycle.enrollment_changes(spark, root))
 
 
-def reject_log(spark: SparkSession, root: str) -> DataFrame:
-    return cycle.reject_log(spark, root)
+def reject_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _saved_log(spark, store, "reject_log", cycle.reject_log(spark, root), ["feed"])
 
 
 def waitlist_demand(spark: SparkSession, root: str) -> DataFrame:

@@ -68,19 +68,21 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
-def save_tables(tables: Tables, root: str, names: list[str] | None = None) -> None:
-    """Write the given tables (default: all five) into a new version folder.
+def for_storage(name: str, df: DataFrame) -> DataFrame:
+    """Lay out a table's rows for writing.
 
     Enrollments are range-partitioned by term and student (so no single
     task writes a whole term) and sorted inside each file, so term and
     student filters prune files by their min/max statistics.
     """
+    if name != "enrollments":
+        return df
+    return (df.repartitionByRange("term_code", "student_id")
+            .sortWithinPartitions("term_code", "student_id", "course_id"))
+
+
+def save_tables(tables: Tables, root: str, names: list[str] | None = None) -> None:
+    """Write the given tables (default: all five) into a new version folder."""
     for name, df in tables.as_dict().items():
-        if names is not None and name not in names:
-            continue
-        if name == "enrollments":
-            df = (df.repartitionByRange("term_code", "student_id")
-                  .sortWithinPartitions("term_code", "student_id", "course_id"))
-            write_table(df, root, name)
-        else:
-            write_table(df, root, name)
+        if names is None or name in names:
+            write_table(for_storage(name, df), root, name)

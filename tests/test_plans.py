@@ -5,8 +5,13 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from seatwise.operators import maintenance
+from seatwise.operators.grades import apply_grades
 from seatwise.plans import jobs
+from seatwise.sources.feeds import read_feed
+from seatwise.sources.tables import load_tables
 
 RELATIONAL = [
     "enrollment_report", "class_list", "class_list_for_offering", "transcript", "transcript_for_student",
@@ -17,8 +22,15 @@ RELATIONAL = [
     "check_prereq_offered", "check_primary_key", "check_foreign_key", "check_grade_range",
     "check_already_enrolled", "check_graded_drop", "audit_capacity", "audit_prereqs_met",
     "prereq_diagnostics", "name_conflicts", "feed_cutoff_lines", "feed_file_stats",
-    "apply_grade_feed", "grade_feed_outcomes", "delete_where", "delete_restrict",
 ]
+# What these jobs save is planned by the operators; the jobs return stored rows.
+SAVED = {
+    "grades": lambda t, lines: apply_grades(t.enrollments, lines).enrollments,
+    "grade outcomes": lambda t, lines: apply_grades(t.enrollments, lines).outcomes,
+    "ungraded rows": lambda t, lines: maintenance.delete_ungraded(t.enrollments, F.col("course_id") == "WRIT 100").enrollments,
+    "students": lambda t, lines: maintenance.delete_students(t.students, t.enrollments, t.students).outcomes,
+    "moved term": lambda t, lines: maintenance.move_term(t, 202605, 202606).tables.enrollments,
+}
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]
 
 
@@ -29,9 +41,11 @@ def plan_text(df):
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", RELATIONAL)
+@pytest.mark.parametrize("name", [*RELATIONAL, *SAVED])
 def test_no_pair_joins_or_python(spark, data_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    root = f"{data_dir}/sf0.001"
+    text = plan_text(SAVED[name](load_tables(spark, root), read_feed(spark, root, "grade_feed")) if name in SAVED
+                     else getattr(jobs, name)(spark, root))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     for node in PYTHON_NODES:
