@@ -63,6 +63,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     before the shuffle, so one huge file costs no more than many small ones)
     and joined back; Spark's adaptive execution broadcasts the per-file
     table when it is small and splits skewed files otherwise.
+
+    Lines with a column ``ended_at`` belong to files of which an earlier part
+    was read before; it holds the short line found there, if any.
     """
     with_fields = (lines
                    .withColumn("fields", csv_fields(F.col("line")))
@@ -72,7 +75,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
              .filter(~F.col("is_empty") & (F.col("n_fields") < MIN_FIELDS))
              .groupBy("file_name")
              .agg(F.min("line_no").alias("short_line_no")))
-    return (with_fields.join(short, "file_name", "left")
+    joined = with_fields.join(short, "file_name", "left")
+    if "ended_at" in lines.columns:
+        joined = joined.withColumn("short_line_no", F.least("short_line_no", "ended_at"))
+    return (joined
             .withColumn("cut_off", F.coalesce(F.col("line_no") >= F.col("short_line_no"), F.lit(False))))
 
 

@@ -13,10 +13,12 @@ one-shot loads to the state left by the previous batch:
 * lines landing again after their copy was applied are dropped against the
   ``seen`` table of applied line keys;
 * request numbering continues across batches, so outcomes carry the same
-  ``seq`` as the batch job.
+  ``seq`` as the batch job;
+* a file may land in parts: the line that ended it is kept in ``ended``, and
+  later parts are not read beyond it.
 
-Files must land whole (all lines of a feed file in one landed Parquet file)
-and in landing order, which is what ``received_at`` records.
+Files, and the parts of a file, must land in the order of their lines, which
+is what ``received_at`` and ``line_no`` record.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from seatwise.operators.add_drop import OUTCOME_COLUMNS, apply_add_drop
 from seatwise.operators.grades import apply_grades
 from seatwise.session import checkpoint_dir
 from seatwise.sources import fs
-from seatwise.sources.feeds import feed_stream, parse_add_drop_lines, readable_lines
+from seatwise.sources.feeds import feed_stream, parse_add_drop_lines, readable_lines, split_lines
 from seatwise.sources.tables import Tables, load_tables, read_table, table_path
 
 LINE_KEY = ["file_name", "line_no"]
@@ -67,6 +69,13 @@ class _VersionedState:
             return None
         return self.spark.read.parquet(*paths).select(*LINE_KEY)
 
+    def ended_files(self, before: int) -> DataFrame:
+        """Where files ended in completed batches, one row per file that had a short line."""
+        paths = [f"{m['state']}/ended" for m in self.completed() if m["batch_id"] < before]
+        ended = self.spark.read.schema("file_name string, ended_at long")
+        found = ended.parquet(*paths) if paths else self.spark.createDataFrame([], "file_name string, ended_at long")
+        return found.groupBy("file_name").agg(F.min("ended_at").alias("ended_at"))
+
     def outcomes(self) -> DataFrame:
         paths = [f"{m['state']}/outcomes" for m in self.completed()]
         return self.spark.read.parquet(*paths)
@@ -74,7 +83,8 @@ class _VersionedState:
 
 def _land_new_lines(batch: DataFrame, state: _VersionedState, batch_id: int, attempt: str) -> DataFrame:
     """Store the batch's lines not applied before under ``attempt/lines`` and
-    return them read back through the main session (adaptive execution on)."""
+    return them read back through the main session (adaptive execution on),
+    with the line that ended their file in an earlier batch."""
     # The micro-batch session has adaptive execution off (streaming state needs
     # fixed partitioning); these batch jobs keep no stream state, so turn it on.
     batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
@@ -83,7 +93,11 @@ def _land_new_lines(batch: DataFrame, state: _VersionedState, batch_id: int, att
     if seen is not None:
         lines = lines.join(seen, LINE_KEY, "left_anti")
     lines.write.parquet(f"{attempt}/lines")
-    return state.spark.read.schema(batch.schema).parquet(f"{attempt}/lines")
+    landed = state.spark.read.schema(batch.schema).parquet(f"{attempt}/lines")
+    landed = landed.join(state.ended_files(batch_id), "file_name", "left")
+    (split_lines(landed).where(F.col("ended_at").isNull() & F.col("short_line_no").isNotNull())
+     .groupBy("file_name").agg(F.min("short_line_no").alias("ended_at")).write.parquet(f"{attempt}/ended"))
+    return landed
 
 
 class AddDropBatches:
@@ -263,7 +277,8 @@ def request_counts_with_watermark(spark: SparkSession, root: str, out_root: str
     (latest ``received_at`` seen minus ``lateness``) passes their end, and
     lines of files landing later than that are dropped.  Copies landing
     again are removed within the watermark.  Lines are counted when they are
-    non-empty and have at least four fields.
+    non-empty and have at least four fields.  Windows that the watermark has
+    not passed when the run ends are not in the result; the next run closes them.
     """
     from seatwise.functions.fields import csv_fields, field, field_count
 

@@ -7,9 +7,13 @@ import time
 
 import pandas as pd
 
+from seatwise.operators.add_drop import apply_add_drop
 from seatwise.plans import jobs
-from seatwise.streaming import incremental
+from seatwise.schemas import FEED_LINES
+from seatwise.schemas import TABLES as SCHEMAS
 from seatwise.sources.feeds import feed_stream
+from seatwise.sources.tables import empty_tables, save_tables
+from seatwise.streaming import incremental
 
 TABLES = ["students", "courses", "course_offerings", "prerequisites", "enrollments"]
 
@@ -108,3 +112,29 @@ def test_live_seat_counts_match_batch(spark, data_dir):
         n = counts.get((r.course_id, r.term_code), 0)
         expected[(r.course_id, r.term_code)] = (r.capacity, n, None if r.capacity is None else r.capacity - n)
     assert board == expected
+
+
+def test_file_landing_in_parts_ends_where_the_batch_job_ends_it(spark, scratch_dir):
+    # Made-up requests; the second line of the file is short, and its last lines land later.
+    lines = ["ADD,V00000001,Ann,A 1,202601", "ADD,V00000001", "ADD,V00000002,Bo,A 1,202601", "ADD,V00000003,Cy,A 1,202601"]
+    landed = pd.Timestamp("2026-01-01", tz="UTC")
+    parts = [pd.DataFrame({"file_name": name, "line_no": range(first + 1, first + 1 + len(part)), "line": part, "received_at": landed})
+             for name, first, part in (("f", 0, lines[:2]), ("f", 2, lines[2:3]), ("f", 3, lines[3:]), ("g", 0, lines[2:3]))]
+    tables = empty_tables(spark).with_(course_offerings=spark.createDataFrame([("A 1", 202601, "t", "i", 9)], SCHEMAS["course_offerings"]))
+    save_tables(tables, f"{scratch_dir}/tables")
+    os.makedirs(f"{scratch_dir}/landing")
+    handler = incremental.AddDropBatches(spark, f"{scratch_dir}/tables", f"{scratch_dir}/out")
+    counts = incremental.HourlyRequestCounts(spark, f"{scratch_dir}/hours")
+    for number, part in enumerate(parts):
+        part.to_parquet(f"{scratch_dir}/part.parquet", index=False)
+        batch = spark.read.schema(FEED_LINES).parquet(f"{scratch_dir}/part.parquet")
+        handler(batch, number)
+        counts(batch, number)
+    pd.concat(parts).to_parquet(f"{scratch_dir}/whole.parquet", index=False)
+    whole = apply_add_drop(tables, spark.read.schema(FEED_LINES).parquet(f"{scratch_dir}/whole.parquet"))
+    assert sorted(map(tuple, handler.enrollments().collect())) == sorted(map(tuple, whole.tables.enrollments.collect()))
+    assert {r.student_id for r in handler.enrollments().collect()} == {"V00000001", "V00000002"}
+    columns = ["file_name", "line_no", "seq", "op", "status", "reason"]
+    assert (sorted(map(str, handler.outcomes().select(*columns).collect()))
+            == sorted(map(str, whole.outcomes.select(*columns).collect())))
+    assert [(r.lines, r.students) for r in counts.counts().collect()] == [(2, 2)]
