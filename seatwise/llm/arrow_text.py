@@ -8,6 +8,7 @@ Work arrays cover half a megabyte of text at a time however long a text is.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BLOCK = 1 << 19
+_system = ctypes.CDLL(None)
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1B54A32D192ED03
 
@@ -131,8 +133,18 @@ def schema_with(rows: DataFrame, more: str) -> StructType:
     return StructType([*rows.schema.fields, *StructType.fromDDL(more).fields])
 
 
+def release_memory() -> None:
+    """Give the system back what ended work has left free; Spark keeps its Python processes for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_system, "malloc_trim"):
+        _system.malloc_trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one row."""
+    """Cut batches so that each holds about ``limit`` bytes of text, or one row.
+
+    Memory is released after the last one.
+    """
     for batch in batches:
         at, sizes = 0, np.cumsum(np.diff(byte_buffer(batch.column(column))[1]))
         while at < len(batch):
@@ -140,3 +152,4 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4
             stop = max(at + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+    release_memory()

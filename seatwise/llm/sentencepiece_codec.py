@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from seatwise.llm.arrow_text import bound_batches, schema_with, small_batches
+from seatwise.llm.arrow_text import bound_batches, release_memory, schema_with, small_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
@@ -208,6 +208,8 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids
             if round_trip:
                 columns.append(pa.array([i is None or codec.decode(i.tolist()) == t for i, t in zip(found, texts)], pa.bool_()))
             yield pa.RecordBatch.from_arrays(columns, names)
+        codec.cache, codec.cached = {}, 0
+        release_memory()
 
     return docs.select(*kept).mapInArrow(run, schema_with(
         docs.select(*kept), f"{ids} array<int>" + (f", {round_trip} boolean" if round_trip else "")))
