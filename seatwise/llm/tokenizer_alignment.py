@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from seatwise.llm.arrow_text import bound_batches, byte_buffer, small_batches
 from seatwise.llm.sentencepiece_codec import MARK, MODEL_FILE, Codec
@@ -33,7 +34,8 @@ from seatwise.session import materialize
 
 BYTE_FILE = "byte_bpe_50k.json"
 #: Bytes of text aligned at once, and bytes of text in a chunk with counts of its own.
-PIECE, CHUNK = 4 << 20, 16 << 20
+PIECE, CHUNK = 2 << 20, 16 << 20
+_ENCODED, _REMEMBERED = 8192, 200_000
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Both tokenizers end a token before a space between two characters that are not white space.
 _GAP = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
@@ -68,9 +70,29 @@ def _joined(pieces: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), np.frombuffer(ends, np.int64)[:len(ids) + 1]
 
 
-def locate(found: list[Encoding], pieces: pa.Array, texts: list[bytes]) -> Tokens:
+class Encoder:
+    """Ids of texts from one tokenizer, which is asked only for texts that are not remembered."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        if len(self.known) > _REMEMBERED:
+            self.known = {}
+        fresh = [text for text in texts if text not in self.known]
+        # The library's results are large, so they are held for some texts at a time.
+        for at in range(0, len(fresh), _ENCODED):
+            part = fresh[at:at + _ENCODED]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, (array("i", encoding.ids).tobytes() for encoding in found)))
+        ids = [self.known[text] for text in texts]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def locate(column: pa.ListArray, pieces: pa.Array, texts: list[bytes]) -> Tokens:
     """Flatten the id lists of several texts and find where each token ends."""
-    column = pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
     ids, parents = pc.list_flatten(column), pc.list_parent_indices(column).to_numpy()
     data, ends = _joined(pieces, ids)
     bounds = ends[column.offsets.to_numpy()]
@@ -94,10 +116,10 @@ def align(a: Tokens, b: Tokens, labels: pa.Array, size: int) -> Alignment:
 
     ``labels`` holds the decimal ids followed by a comma, then by a bar, then by a semicolon.
     """
-    sides = [pa.table({"text": side.texts, "end": side.ends, name: np.arange(len(side.ids))}) for name, side in (("a", a), ("b", b))]
-    places = sides[0].join(sides[1], ["text", "end"], join_type="full outer", use_threads=False).sort_by(
-        [("text", "ascending"), ("end", "ascending")])
-    text = places["text"].to_numpy()
+    sides = [pa.table({"place": side.texts.astype(np.int64) << 32 | side.ends, name: np.arange(len(side.ids))})
+             for name, side in (("a", a), ("b", b))]
+    places = sides[0].join(sides[1], "place", join_type="full outer", use_threads=False).sort_by("place")
+    text = places["place"].to_numpy() >> 32
     both = pc.and_(pc.is_valid(places["a"]), pc.is_valid(places["b"])).to_numpy()
     # The token that covers the bytes before a place is the next of its side to end.
     at_a, at_b = (pc.fill_null_backward(places[name]).to_numpy() for name in "ab")
@@ -132,11 +154,12 @@ class Aligner:
     """Two tokenizers and what is needed to align their tokens."""
 
     def __init__(self, byte_path: str, model_path: str):
-        self.tokenizer = Tokenizer.from_file(byte_path)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(byte_path)
+        tokenizer.encode_special_tokens = True
         with open(model_path, "rb") as file:
             self.codec = Codec(file.read())
-        self.pieces = [pa.array(pieces, pa.large_binary()) for pieces in (byte_pieces(self.tokenizer), self.codec.pieces)]
+        self.pieces = [pa.array(pieces, pa.large_binary()) for pieces in (byte_pieces(tokenizer), self.codec.pieces)]
+        self.encoders = Encoder(tokenizer), Encoder(self.codec.tokenizer)
         ids = range(max(map(len, self.pieces)))
         self.labels = pa.array([f"{i}{sign}" for sign in ",|;" for i in ids], pa.large_binary())
 
@@ -144,9 +167,9 @@ class Aligner:
         """Groups and links of a space and each text, and which texts keep their bytes in both; others have no tokens."""
         spaced = [" " + text for text in texts]
         marked = [(self.codec.lead + self.codec.normalise(text)).replace(" ", MARK) for text in texts]
-        found = [side.encode_batch_fast(given, add_special_tokens=False)
-                 for side, given in ((self.tokenizer, spaced), (self.codec.tokenizer, marked))]
-        a, b = (locate(side, pieces, [text.encode() for text in spaced]) for side, pieces in zip(found, self.pieces))
+        found = [encoder.encode(given) for encoder, given in zip(self.encoders, (spaced, marked))]
+        wanted = [text.encode() for text in spaced]
+        a, b = (locate(ids, pieces, wanted) for ids, pieces in zip(found, self.pieces))
         same = a.same & b.same
         if not same.all():
             a, b = a.of(same), b.of(same)
