@@ -37,17 +37,11 @@ def _status(reason: F.Column) -> F.Column:
     return F.when(reason.isNull(), F.lit("applied")).otherwise(F.lit("rejected"))
 
 
-def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
-    """Apply a catalog feed (raw lines, copies removed) to the stored catalog."""
-    split = split_lines(lines).filter(~F.col("is_empty"))
-    cut_rows = split.filter(F.col("cut_off")).select(
-        "file_name", "line_no", F.lit(0).alias("item"),
-        F.when(F.col("n_fields") < 5, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
+def judge_catalog_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed catalog lines as they would be stored (``key_*``), with the reason ``row_reason`` if a rule refuses them.
 
-    parsed = parse_course_lines(lines)
-    cid = cut_trailing_spaces(F.col("course_id"), schemas.COURSE_ID_LEN)
-    name = cut_trailing_spaces(F.col("name"), schemas.TITLE_LEN)
-    instructor = cut_trailing_spaces(F.col("instructor"), schemas.INSTRUCTOR_LEN)
+    Whether an offering's key is still free is not looked at.
+    """
     row_reason = (
         F.when(F.col("n_fields") < 5, F.lit("SHORT_LINE"))
         .when(F.col("term_code").isNull() | F.col("capacity").isNull(), F.lit("BAD_VALUE"))
@@ -56,10 +50,22 @@ def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
               | too_long(F.col("instructor"), schemas.INSTRUCTOR_LEN), F.lit("TOO_LONG"))
         .when((F.col("name") == "") | (F.col("instructor") == "") | (F.col("capacity") < 1),
               F.lit("BAD_OFFERING")))
-    lines_judged = parsed.select(
-        "file_name", "line_no", "seq", "prereqs", "course_id",
-        cid.alias("key_course"), "term_code", name.alias("key_name"),
-        instructor.alias("key_instructor"), "capacity", row_reason.alias("row_reason"))
+    return parsed.select(
+        "file_name", "line_no", "seq", "prereqs",
+        cut_trailing_spaces(F.col("course_id"), schemas.COURSE_ID_LEN).alias("key_course"), "term_code",
+        cut_trailing_spaces(F.col("name"), schemas.TITLE_LEN).alias("key_name"),
+        cut_trailing_spaces(F.col("instructor"), schemas.INSTRUCTOR_LEN).alias("key_instructor"),
+        "raw_capacity", "capacity", row_reason.alias("row_reason"))
+
+
+def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
+    """Apply a catalog feed (raw lines, copies removed) to the stored catalog."""
+    split = split_lines(lines).filter(~F.col("is_empty"))
+    cut_rows = split.filter(F.col("cut_off")).select(
+        "file_name", "line_no", F.lit(0).alias("item"),
+        F.when(F.col("n_fields") < 5, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
+
+    lines_judged = judge_catalog_lines(parse_course_lines(lines))
 
     stored_keys = tables.course_offerings.select(
         F.col("course_id").alias("key_course"), "term_code").distinct().withColumn("is_stored", F.lit(True))
@@ -78,7 +84,7 @@ def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
         F.col("key_instructor").alias("instructor"), "capacity")
     offerings_after = tables.course_offerings.unionByName(new_offerings)
 
-    new_courses = (parsed.select(cid.alias("course_id"))
+    new_courses = (lines_judged.select(F.col("key_course").alias("course_id"))
                    .filter(F.char_length("course_id") <= schemas.COURSE_ID_LEN)
                    .distinct()
                    .join(tables.courses, "course_id", "left_anti"))

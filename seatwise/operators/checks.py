@@ -253,18 +253,21 @@ def prereq_listing(prerequisites: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).cast("bigint").alias("n_prereqs"))
 
 
-def unmet_prerequisites(enrollments: DataFrame, prerequisites: DataFrame) -> DataFrame:
-    """Audit: (enrollment, edge) pairs whose prerequisite was not met before the term."""
+def missing_prerequisites(seats: DataFrame, prerequisites: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """(seat, edge) pairs of ``seats`` (rows with an enrollment's key) not met by earlier terms of ``enrollments``."""
     edges = prerequisites.select("prereq", "course_id", "term_code").distinct()
-    needs = enrollments.select(*ENROLLMENT_KEY).join(edges, OFFERING_KEY)
+    needs = seats.select(*ENROLLMENT_KEY).join(edges, OFFERING_KEY)
     history = qualifying(enrollments).select(
         F.col("student_id").alias("h_student"), F.col("course_id").alias("h_course"),
         F.col("term_code").alias("h_term"))
     cond = ((F.col("student_id") == F.col("h_student")) & (F.col("prereq") == F.col("h_course"))
             & (F.col("h_term") < F.col("term_code")))
-    return (needs.join(history, cond, "left_anti")
-            .select("course_id", "term_code", "student_id", "prereq",
-                    F.lit("PREREQ_MISSING").alias("reason")))
+    return needs.join(history, cond, "left_anti").select(*ENROLLMENT_KEY, "prereq")
+
+
+def unmet_prerequisites(enrollments: DataFrame, prerequisites: DataFrame) -> DataFrame:
+    """Audit: (enrollment, edge) pairs whose prerequisite was not met before the term."""
+    return missing_prerequisites(enrollments, prerequisites, enrollments).withColumn("reason", F.lit("PREREQ_MISSING"))
 
 
 def prereq_diagnostics(requests: DataFrame, prerequisites: DataFrame, enrollments: DataFrame) -> DataFrame:

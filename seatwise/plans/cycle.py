@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from seatwise.operators.add_drop import AddDropRun, apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades
 from seatwise.plans.reports import enrollment_report
+from seatwise.session import materialize
 from seatwise.sources import feeds, fs
 from seatwise.sources.tables import Tables, load_tables, save_tables, write_table
 
@@ -85,6 +87,23 @@ def _grades_step(spark: SparkSession, root: str, requests_dir: str):
     return tables.with_(enrollments=run.enrollments), "grade_feed_outcomes", run.outcomes
 
 
+@dataclass(frozen=True)
+class SettledCycle:
+    requests: AddDropRun       # on the catalog that the catalog feed left
+    request_lines: DataFrame
+    graded: DataFrame          # enrollments after the grade feed
+
+
+def settle_cycle(spark: SparkSession, root: str) -> SettledCycle:
+    """The cycle's steps without its versions and report, for jobs that follow up on them."""
+    catalog = load_catalog(load_tables(spark, root), feeds.read_feed(spark, root, "course_feed")).tables
+    catalog = catalog.with_(course_offerings=materialize(catalog.course_offerings), prerequisites=materialize(catalog.prerequisites))
+    lines = feeds.read_feed(spark, root, "add_drop_feed")
+    run = apply_add_drop(catalog, lines)
+    graded = apply_grades(run.tables.enrollments, feeds.read_feed(spark, root, "grade_feed")).enrollments
+    return SettledCycle(run, lines, graded)
+
+
 # --- all-or-nothing and change feed ----------------------------------------
 
 def enrollment_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise import schemas
-from seatwise.operators import analytics, checks, difficulty, forecast, graph, schedule, seats, timetable
+from seatwise.operators import analytics, checks, corrections, difficulty, forecast, graph, registration_followups, schedule, seats, timetable
 from seatwise.operators.add_drop import OUTCOME_COLUMNS, apply_add_drop
 from seatwise.operators.catalog import load_catalog
 from seatwise.operators.grades import apply_grades, grade_history
@@ -41,6 +41,11 @@ def _unnumbered(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return parse(feeds.read_feed(spark, root, feed), numbered=False)
 
 
+def _catalog_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Lines of the catalog feed and of lines sent again later."""
+    return {feed: feeds.read_feed(spark, root, feed) for feed in ("course_feed", "course_feed_resent")}
+
+
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Stored tables exactly as stored (repeated rows kept), for audits."""
     return {name: spark.read.schema(schema).parquet(table_path(root, name))
@@ -149,6 +154,10 @@ def distinct_students_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.distinct_students_approx(load_tables(spark, root))
 
 
+def prereq_effect(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.prereq_effect(load_tables(spark, root))
+
+
 def eligible_student_counts(spark: SparkSession, root: str, term_code: int = 202605) -> DataFrame:
     return checks.eligible_student_counts(load_tables(spark, root), term_code)
 
@@ -300,6 +309,32 @@ def seat_release_timeline(spark: SparkSession, root: str) -> DataFrame:
     return seats.seat_release_timeline(apply_add_drop(stored, lines), stored.enrollments, lines)
 
 
+def course_feed_diff(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.catalog_differences(read_table(spark, root, "course_offerings"), _catalog_feeds(spark, root))
+
+
+def apply_catalog_corrections(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    offerings = read_table(spark, root, "course_offerings")
+    return loads.save_corrections(offerings, _catalog_feeds(spark, root), store or scratch_root(spark, "store")).table("course_offerings")
+
+
+def enrollment_periods(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    settled, stored = cycle.settle_cycle(spark, root), read_table(spark, root, "enrollments")
+    periods = registration_followups.enrollment_periods(settled.requests, stored, settled.request_lines)
+    draft = Draft(spark, store or scratch_root(spark, "store"))
+    draft.table("enrollment_periods", periods)
+    return draft.publish().table("enrollment_periods")
+
+
+def waitlist_offers(spark: SparkSession, root: str) -> DataFrame:
+    settled = cycle.settle_cycle(spark, root)
+    return registration_followups.waitlist_offers(settled.requests, settled.graded, settled.request_lines)
+
+
+def recheck_prereqs_after_grades(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return loads.save_withdrawals(cycle.settle_cycle(spark, root), store or scratch_root(spark, "store")).log("withdrawals")
+
+
 def suggest_student_ids(spark: SparkSession, root: str) -> DataFrame:
     requests = feeds.parse_add_drop_feed(spark, root)
     return suggest_ids(requests, register_students(read_table(spark, root, "students"), requests).students)

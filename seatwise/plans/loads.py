@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from seatwise.operators import maintenance
 from seatwise.operators.add_drop import OUTCOME_COLUMNS, apply_add_drop
 from seatwise.operators.catalog import load_catalog
+from seatwise.operators.corrections import correct_offerings
 from seatwise.operators.grades import apply_grades
+from seatwise.operators.registration_followups import withdraw_after_grades
 from seatwise.operators.students import register_students
+from seatwise.plans.cycle import SettledCycle
 from seatwise.sources import feeds
 from seatwise.sources.tables import Tables, empty_tables
 from seatwise.sources.versions import Draft, Version
@@ -65,6 +68,23 @@ def save_grade_load(enrollments: DataFrame, lines: DataFrame, store: str) -> Ver
     return draft.publish()
 
 
+def save_corrections(course_offerings: DataFrame, sent: dict[str, DataFrame], store: str) -> Version:
+    """Offerings corrected by catalog lines sent again (by feed name), and the lines of stored offerings that break a rule."""
+    run, draft = correct_offerings(course_offerings, sent), Draft(course_offerings.sparkSession, store)
+    draft.table("course_offerings", run.course_offerings)
+    draft.log("refused_corrections", run.refused)
+    return draft.publish()
+
+
+def save_withdrawals(cycle: SettledCycle, store: str) -> Version:
+    """Enrollments without those whose prerequisites the new grades took away, and a log of these."""
+    tables, draft = cycle.requests.tables, Draft(cycle.graded.sparkSession, store)
+    run = withdraw_after_grades(tables.enrollments, cycle.graded, tables.prerequisites)
+    draft.log("withdrawals", run.withdrawn)
+    draft.table("enrollments", run.enrollments)
+    return draft.publish()
+
+
 def initial_load(spark: SparkSession, root: str, store: str) -> Version:
     """A registrar set up from its feeds alone: catalog, requests, then grades, on tables that start empty."""
     tables = reset_tables(spark, store).all_tables()
