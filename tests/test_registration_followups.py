@@ -6,7 +6,7 @@ import pytest
 
 from seatwise.operators.corrections import catalog_differences, correct_offerings
 from seatwise.operators.registration_followups import withdraw_after_grades
-from seatwise.plans import jobs
+from seatwise.plans import cycle, jobs
 from seatwise.schemas import FEED_LINES, TABLES
 from seatwise.sources.versions import latest
 from tests import sequential_model as model
@@ -96,7 +96,11 @@ def settled(request, spark, data_dir, tmp_path_factory):
             course, student = model.cut(course, 10), model.cut(student, 9)
         requests.append(((course, model.to_int(term[0]) if term else None, student), op == "ADD", status, reason,
                          rows[seq]["received_at"].to_pydatetime().replace(tzinfo=None)))
-    return root, loaded, before, after, edges, requests
+    # The jobs share one run of the loads.
+    run = cycle.settle_cycle(spark, root)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cycle, "settle_cycle", lambda *_: run)
+        yield root, loaded, before, after, edges, requests
 
 
 def meets(history, course, term):
@@ -120,6 +124,7 @@ def test_enrollment_periods(spark, settled):
             held[key][-1][1] = at
     found = {tuple(r)[:4]: [r.held_from, r.held_to] for r in jobs.enrollment_periods(spark, root).collect()}
     assert found == {(*key, i): period for key, periods in held.items() for i, period in enumerate(periods, 1)}
+    assert any(len(periods) > 1 for periods in held.values())
     open_now = [key for key, periods in held.items() if periods[-1][1] is None]
     assert set(open_now) == set(before)
 
@@ -142,6 +147,7 @@ def test_waitlist_offers(spark, settled):
             place = queues[course, term] = queues.get((course, term), 0) + 1
             expected[course, term, student] = (at, place, place <= seats[course, term])
     assert {tuple(r)[:3]: tuple(r)[3:] for r in jobs.waitlist_offers(spark, root).collect()} == expected
+    assert expected
 
 
 def withdraw_one_by_one(before, after, edges):
@@ -164,6 +170,7 @@ def test_withdrawals_after_grades(spark, settled, scratch_dir):
     expected = withdraw_one_by_one(before, after, edges)
     found = jobs.recheck_prereqs_after_grades(spark, root, scratch_dir)
     assert {tuple(r)[:3]: r.lost_prereqs for r in found.collect()} == expected
+    assert expected or root.endswith("sf0.001")
     left = {(r.course_id, r.term_code, r.student_id): r.grade for r in latest(spark, scratch_dir).table("enrollments").collect()}
     assert left == {key: grade for key, grade in after.items() if key not in expected}
 
