@@ -1,11 +1,13 @@
 """Near-duplicate vectors by iterative quantisation and multi-index tables.
 
 A rotation is learned that turns vectors into balanced binary codes with
-little quantisation error.  Slices of the code are the keys of hash tables: a
-pair that meets in any table is compared by the cosine of the original vectors.
-Slices get longer as the number of vectors grows, so that buckets stay small,
-and there are enough of them, over several learned rotations, for a pair just
-at the threshold to meet with probability ``recall``.
+little quantisation error.  Slices of the code are the keys of hash tables.
+Vectors that meet in a table are first compared by the Hamming distance of
+their codes, so only ids and short codes go to the tables; vectors with a near
+code there are fetched and compared by cosine.  Slices get longer as the
+number of vectors grows, so that buckets stay small, and there are enough of
+them, over several learned rotations, for a pair just at the threshold to meet
+with probability ``recall``.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ TRAINING_ROWS = 20_000
 BLOCK_ROWS = 1500
 #: Keys get shorter, and buckets larger, before there are more tables than this.
 MOST_TABLES = 256
+#: Bits of the code whose Hamming distance is taken.
+SKETCH_BITS = 128
 
 
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 25) -> np.ndarray:
@@ -39,20 +43,22 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 25) -> np.ndarra
     return rotation
 
 
-def table_plan(rows: int, width: int, threshold: float, recall: float, length: float = 1.0) -> tuple[int, int]:
-    """(bits of a key, number of tables) for so many vectors of ``width`` dimensions.
+def table_plan(rows: int, width: int, threshold: float, recall: float, length: float = 1.0) -> tuple[int, int, int]:
+    """(bits of a key, number of tables, greatest Hamming distance) for so many vectors of ``width`` dimensions.
 
     ``length`` is what unit vectors measure from their centre.  Seen from
     there, two of them at the threshold are further apart in angle the shorter
-    it is.
+    it is.  Their codes differ in more bits than the greatest distance about
+    once in 30,000 pairs.
     """
-    bits = min(width, 40, max(6, math.ceil(math.log2(max(rows, 2))) - 3))
+    bits = min(width, 40, max(6, math.ceil(math.log2(max(rows, 2))) - 8))
     cosine = min(threshold, max(-0.99, 1 - (1 - threshold) / max(length, 1e-9) ** 2))
-    side = 1 - math.acos(cosine) / math.pi
+    apart = math.acos(cosine) / math.pi
+    distance = math.ceil(SKETCH_BITS * apart + 4 * math.sqrt(SKETCH_BITS * apart * (1 - apart)))
     while True:
-        tables = max(1, math.ceil(math.log(1 - recall) / math.log1p(-side ** bits)))
+        tables = max(1, math.ceil(math.log(1 - recall) / math.log1p(-(1 - apart) ** bits)))
         if tables <= MOST_TABLES or bits == 1:
-            return bits, tables
+            return bits, tables, distance
         bits -= 1
 
 
@@ -87,24 +93,45 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _bucket_links(group: pa.Table, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+def _near_codes(group: pa.Table, bits: int, distance: int) -> np.ndarray:
+    """Places of the members of a bucket, or pair of blocks, whose code is near another's.
+
+    Pairs that meet in an earlier table are left to that one, as far as the
+    codes show it.
+    """
+    part, high, low = (group[c].to_numpy() for c in ("part", "high", "low"))
+    codes = np.column_stack([high, low]).view(np.uint64)
+    whole = part.min() == part.max()
+    earlier = [np.packbits(np.arange(SKETCH_BITS) // bits == t).view(">u8").astype(np.uint64)
+               for t in range(min(group["table"][0].as_py(), SKETCH_BITS // bits))]
+    near = np.zeros(len(codes), bool)
+    for at in range(0, len(codes), 256):
+        differ = codes[at:at + 256, None] ^ codes[None, at:]
+        a, b = np.nonzero(np.triu(np.bitwise_count(differ).sum(axis=2, dtype=np.int16) <= distance, 1))
+        fresh = whole | (part[a + at] != part[b + at])
+        for mask in earlier:
+            fresh &= (differ[a, b] & mask).any(axis=1)
+        near[a[fresh] + at] = near[b[fresh] + at] = True
+    return np.flatnonzero(near)
+
+
+def _bucket_links(group: pa.Table, width: int, bits: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """(id, links found here first, a linked id) for the members of one bucket or pair of blocks."""
     if len(group) < 2:
         return None
-    column = {c: group[c].combine_chunks() for c in ("id", "vector", "keys", "copies", "part", "table")}
+    column = {c: group[c].combine_chunks() for c in ("id", "vector", "code", "copies", "part", "table")}
     ids, copies, part = (column[c].to_numpy() for c in ("id", "copies", "part"))
     vectors = np.frombuffer(b"".join(column["vector"].to_pylist()), np.float32).reshape(-1, width).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     order = np.argsort(ids)
     ids, copies, part, vectors = ids[order], copies[order], part[order], vectors[order]
     a, b = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
-    if not len(a):
-        return None
     if part.min() != part.max():
         a, b = a[part[a] != part[b]], b[part[a] != part[b]]
+    codes = np.frombuffer(b"".join(column["code"].to_pylist()), np.uint8).reshape(len(ids), -1)[order]
     table = column["table"][0].as_py()
-    keys = np.frombuffer(b"".join(column["keys"].to_pylist()), np.int64).reshape(len(ids), -1)[order, :table]
-    fresh = np.ones(len(a), bool)
+    keys = np.unpackbits(codes, axis=1, count=(table + 1) * bits).reshape(len(ids), -1, bits) @ (1 << np.arange(bits))
+    fresh = keys[a, table] == keys[b, table]
     for earlier in range(table):
         fresh &= keys[a, earlier] != keys[b, earlier]
     a, b = a[fresh], b[fresh]
@@ -115,52 +142,37 @@ def _bucket_links(group: pa.Table, width: int, threshold: float) -> tuple[np.nda
     return ids[touched], links[touched].astype(np.int64), ids[_roots(len(ids), a, b)[touched]]
 
 
-def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
-                    recall: float = 0.95) -> DataFrame:
-    """(id, n_links, component_id) for every row of ``vectors``.
-
-    ``n_links`` counts the other rows with a cosine of at least ``threshold``
-    that are found; every counted pair was compared in double precision.
-    ``component_id`` is the least id reachable through links.  Vectors that
-    are null, of length zero, hold null or non-finite parts or differ in width
-    from the others link with nothing.  Equal vectors are searched once.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector).cast("array<float>").alias("vector"))
-    usable = (F.col("id").isNotNull() & F.exists("vector", lambda v: v != 0)
-              & ~F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))))
-    good = rows.where(usable)
-    sample = good.orderBy(F.xxhash64("vector"), "id").limit(TRAINING_ROWS).select("vector").toArrow()["vector"].to_pylist()
-    alone = rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if not sample:
-        return alone
-    widths = np.array([len(v) for v in sample])
-    width = int(np.bincount(widths).argmax())
-    points = np.array([v for v in sample if len(v) == width], np.float64)
+def _links(unique: DataFrame, width: int, threshold: float, recall: float) -> DataFrame:
+    """(id, links, near) for distinct vectors of one width: links found in a bucket, and one linked id."""
+    spark = unique.sparkSession
+    sample = unique.orderBy(F.xxhash64("vector"), "id").limit(TRAINING_ROWS).select("vector").toArrow()["vector"]
+    points = sample.combine_chunks().flatten().to_numpy().reshape(-1, width).astype(np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     centre = points.mean(axis=0)
-    good = good.where(F.size("vector") == width)
-    unique = materialize(good.groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("copies")))
     # Nearly all vectors are at least this far from the centre.
     length = float(np.quantile(np.linalg.norm(points - centre, axis=1), 0.05))
-    bits, tables = table_plan(unique.count(), width, threshold, recall, length)
+    bits, tables, distance = table_plan(unique.count(), width, threshold, recall, length)
     slices = width // bits
-    rotations = np.concatenate([learn_rotation(points - centre, seed)[:, :slices * bits] for seed in range(-(-tables // slices))],
-                               axis=1)[:, :tables * bits]
+    needed = max(tables * bits, SKETCH_BITS)
+    rotations = np.concatenate([learn_rotation(points - centre, seed)[:, :slices * bits]
+                                for seed in range(-(-needed // (slices * bits)))], axis=1)[:, :needed]
 
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = 1 << np.arange(bits, dtype=np.int64)
         for batch in batches:
             raw = batch.column("vector").flatten().to_numpy().reshape(-1, width)
-            x = raw / np.linalg.norm(raw.astype(np.float64), axis=1, keepdims=True) - centre
-            keys = ((x @ rotations >= 0).reshape(-1, tables, bits) @ weights)
+            signs = (raw / np.linalg.norm(raw.astype(np.float64), axis=1, keepdims=True) - centre) @ rotations >= 0
+            codes = np.packbits(signs, axis=1)
+            sketch = np.ascontiguousarray(codes[:, :SKETCH_BITS // 8]).view(">u8").astype(np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("least"), batch.column("copies"), pa.array([r.tobytes() for r in raw], pa.binary()),
-                 pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
-                ["id", "copies", "vector", "keys", "slots"])
-
-    coded = materialize(unique.mapInArrow(add_keys, "id long, copies long, vector binary, keys binary, slots array<long>"))
-    placed = coded.select("*", F.posexplode("slots").alias("table", "slot")).drop("slots")
+                [batch.column("id"), batch.column("copies"), pa.array([r.tobytes() for r in raw], pa.binary()),
+                 pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                 pa.array(list(signs[:, :tables * bits].reshape(-1, tables, bits) @ weights), pa.list_(pa.int64()))],
+                ["id", "copies", "vector", "code", "high", "low", "slots"])
+
+    coded = materialize(unique.select("id", "copies", "vector").mapInArrow(
+        add_codes, "id long, copies long, vector binary, code binary, high long, low long, slots array<long>"))
+    placed = coded.select("id", "high", "low", F.posexplode("slots").alias("table", "slot"))
     large = (placed.groupBy("table", "slot").count().where(F.col("count") > BLOCK_ROWS)
              .select("table", "slot", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
     # A row of a large bucket goes to every pair of blocks that its own is in.
@@ -169,12 +181,18 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
              .withColumn("part", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("bucket", F.xxhash64("table", "slot", F.least("part", "other"), F.greatest("part", "other")))
-             .select("bucket", "table", "id", "copies", "part", "vector", "keys"))
+             .select("bucket", "table", "id", "part", "high", "low"))
+    members = ["bucket", "table", "id", "part"]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, "bucket"):
+            if len(group) > 1 and len(near := _near_codes(group, bits, distance)):
+                yield from group.select(members).take(near).combine_chunks().to_batches()
+
+    def compare_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for group in _groups(batches, "bucket"):
-            if (links := _bucket_links(group, width, threshold)) is not None:
+            if (links := _bucket_links(group, width, bits, threshold)) is not None:
                 found.append(links)
             if len(found) == 1000:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["id", "links", "near"])
@@ -182,16 +200,43 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["id", "links", "near"])
 
-    links = materialize(dealt.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
-                        .mapInArrow(compare, "id long, links long, near long"))
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
+
+    near = materialize(by_bucket(dealt).mapInArrow(compare_codes, "bucket long, table int, id long, part int"))
+    fetched = near.join(coded.select("id", "copies", "vector", "code"), "id")
+    return materialize(by_bucket(fetched).mapInArrow(compare_vectors, "id long, links long, near long"))
+
+
+def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
+                    recall: float = 0.95) -> DataFrame:
+    """(id, n_links, component_id) for every row of ``vectors``.
+
+    ``n_links`` counts the other rows with a cosine of at least ``threshold``
+    that are found; every counted pair was compared in double precision.
+    ``component_id`` is the least id reachable through links.  Vectors that
+    are null, of length zero or hold null or non-finite parts link with
+    nothing; others link with vectors of their own width.  Equal vectors are
+    searched once.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector).cast("array<float>").alias("vector"))
+    usable = (F.col("id").isNotNull() & F.exists("vector", lambda v: v != 0)
+              & ~F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))))
+    # Two differently seeded hashes stand for the vector where rows are joined.
+    keyed = rows.withColumn("key", F.when(usable, F.struct(F.xxhash64(F.lit(1), "vector"), F.xxhash64(F.lit(2), "vector"))))
+    good = keyed.where(F.col("key").isNotNull())
+    unique = materialize(good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("key").alias("key")))
+    widths = unique.groupBy(F.size("vector").alias("width")).count().where("count > 1").orderBy("width").collect()
+    links = vectors.sparkSession.createDataFrame([], "id long, links long, near long")
+    for width, _ in widths:
+        links = links.unionByName(_links(unique.where(F.size("vector") == width), width, threshold, recall))
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("near").alias("b")))
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = (unique.join(totals, unique["least"] == totals["id"], "left").drop("id")
-             .join(classes, F.col("least") == F.col("node"), "left")
-             .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "least").alias("component_id")))
-    linked = good.join(found, "vector").select(F.col("id").alias(id_col), "n_links", "component_id")
-    rest = rows.where(~F.coalesce(usable & (F.size("vector") == width), F.lit(False)))
+    found = (unique.select("id", "copies", "key").join(totals, "id", "left").join(classes, F.col("id") == F.col("node"), "left")
+             .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "id").alias("component_id")))
+    linked = good.select("id", "key").join(found, "key").select(F.col("id").alias(id_col), "n_links", "component_id")
+    rest = keyed.where(F.col("key").isNull())
     return linked.unionByName(rest.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                                           F.col("id").alias("component_id")))
 

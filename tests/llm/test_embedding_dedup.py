@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from seatwise.llm import embedding_dedup
 from seatwise.llm.embedding_dedup import embedding_dedup_report, similar_vectors
@@ -48,3 +49,27 @@ def test_recall_with_a_large_common_part(spark):
     frame = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>")
     found = sum(r.n_links for r in similar_vectors(frame).collect())
     assert found >= 0.95 * plain_links(rows.astype(np.float32)).sum() > 1000
+
+
+def test_each_width_is_searched(spark):
+    rng = np.random.default_rng(6)
+    short, long = rng.normal(size=(40, 8)), rng.normal(size=(40, 24))
+    rows = [v.tolist() for x in (short, long) for v in np.concatenate([x, x * 3 + 0.01])] + [[0.0, 1.0], [-0.0, 1.0]]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in similar_vectors(frame).collect()}
+    assert all(found[i + 40].component_id == found[i].component_id for i in [*range(40), *range(80, 120)])
+    assert all(found[i].component_id >= 80 for i in range(80, 160))
+    assert (found[161].n_links, found[161].component_id) == (1, 160)
+
+
+def test_near_codes_equal_plain_distances():
+    rng = np.random.default_rng(9)
+    signs = rng.integers(0, 2, (700, 128), dtype=np.uint8)
+    signs[350:] = signs[:350] ^ (rng.random((350, 128)) < 0.12)
+    codes = np.packbits(signs, axis=1).view(">u8").astype(np.uint64).view(np.int64)
+    part = rng.integers(0, 2, 700).astype(np.int32)
+    group = pa.table({"table": np.full(700, 2, np.int32), "part": part, "high": codes[:, 0], "low": codes[:, 1]})
+    differ = signs[:, None] != signs[None]
+    near = (differ.sum(axis=2) <= 15) & (part[:, None] != part) & differ[..., :9].any(axis=2) & differ[..., 9:18].any(axis=2)
+    assert embedding_dedup._near_codes(group, 9, 15).tolist() == np.flatnonzero(near.any(axis=1)).tolist()
+    assert 0 < near.any(axis=1).sum() < 700
