@@ -128,6 +128,14 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``rows`` has no column of that name in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def schema_with(rows: DataFrame, more: str) -> StructType:
     """The schema of ``rows`` followed by the fields in ``more`` (name type, ...)."""
     return StructType([*rows.schema.fields, *StructType.fromDDL(more).fields])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.arrow_text import (ALNUM, bound_batches, byte_buffer, find_words, lower_ascii, schema_with,
-                                     small_batches)
+                                     small_batches, unused_name)
 
 #: Benchmark rows sent to the tasks at once.
 ITEMS_PER_BLOCK = 20_000
@@ -149,7 +149,7 @@ def search_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, slop:
     found, names = docs.drop(name, words), []
     for part in range(parts):
         block = rows if parts == 1 else rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
-        names.append(f"_{name}_{part}")
+        names.append(unused_name(found, f"_{name}_{part}"))
         found = find_benchmark_text(found, block.toArrow(), window, slop, text, names[-1], words)
     if parts == 1:
         return found.withColumnRenamed(names[0], name)
@@ -174,8 +174,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text:
     Items shorter than a window are left out: a few common words do not show
     that a row was copied from a benchmark.  Null and empty texts stay.
     """
-    found = search_benchmark(docs, items, window, text=text, name="_matches", words="_words")
-    return found.where(~F.exists("_matches", lambda m: m["length"] >= window)).select(*docs.columns)
+    matches = unused_name(docs, "_matches")
+    found = search_benchmark(docs, items, window, text=text, name=matches, words=unused_name(docs, "_words"))
+    return found.where(~F.exists(matches, lambda m: m["length"] >= window)).select(*docs.columns)
 
 
 def decontamination_report(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import bound_batches
+from seatwise.llm.arrow_text import bound_batches, unused_name
 
 BUCKETS = 1 << 16
 #: Labelled rows per language that the classifier is fitted on, about.
@@ -134,7 +134,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
 
     Document frequencies cover every labelled row.  The classifier is fitted
     on about ``rows_per_language`` rows of each language, chosen by a hash of
-    the text; a fifth of them sets the temperature.
+    the text; a fifth of them sets the temperature.  A text is sent to the
+    driver once, with the number of its copies; where copies would exceed that
+    number of rows, every text counts for a like share of its own.
     """
     bound_batches(docs.sparkSession)
     docs = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(text, lang)
@@ -149,20 +151,27 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for value, label in zip(batch.column(0), batch.column(1)):
+            for value, label, copies, place in zip(*batch.columns):
                 counts = gram_counts(value.as_py())
                 if counts is not None:
                     at, x = features(counts, idf)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([label.as_py()]), pa.array([at.astype(np.int32)]), pa.array([x.astype(np.float32)])],
-                        ["lang", "at", "x"])
+                        [pa.array([label.as_py()]), pa.array([at.astype(np.int32)]), pa.array([x.astype(np.float32)]),
+                         pa.array([copies.as_py()]), pa.array([place.as_py()])], ["lang", "at", "x", "copies", "place"])
 
-    sample = docs.where(chosen).mapInArrow(run, "lang string, at array<int>, x array<float>").toArrow()
+    texts = docs.where(chosen).groupBy(text, lang).count().select(text, lang, "count", F.xxhash64(text, lang))
+    sample = texts.mapInArrow(run, "lang string, at array<int>, x array<float>, copies long, place long").toArrow()
     if not len(sample):
         return None
-    rows = [(a.values.to_numpy(), x.values.to_numpy().astype(float)) for a, x in zip(sample["at"], sample["x"])]
+    sample = sample.take(np.argsort(sample["place"].to_numpy()))
     labels = np.array([languages.index(v) for v in sample["lang"].to_pylist()])
-    aside = np.random.default_rng(11).random(len(rows)) < 0.2
+    copies = sample["copies"].to_numpy()
+    kept = np.minimum(1, rows_per_language / np.maximum(1, np.bincount(labels, copies)))
+    draw = np.random.default_rng(11)
+    order = draw.permutation(np.repeat(np.arange(len(labels)), np.ceil(copies * kept[labels]).astype(int)))
+    texts = [(a.values.to_numpy(), x.values.to_numpy().astype(float)) for a, x in zip(sample["at"], sample["x"])]
+    rows, labels = [texts[i] for i in order], labels[order]
+    aside = draw.random(len(rows)) < 0.2
     part = [r for r, out in zip(rows, aside) if not out] or rows
     weights = train_ftrl(part, labels[~aside] if (~aside).any() else labels, len(languages))
     logits = np.array([x @ weights[at] for (at, x), out in zip(rows, aside) if out]).reshape(-1, len(languages))
@@ -196,8 +205,9 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text", name: str
             found.append((languages[int(chance.argmax())], float(chance.max())))
         return pd.DataFrame(found, columns=[name, score])
 
-    found = docs.select(*kept, predict(F.coalesce(F.col(text), F.lit(""))).alias("_found"))
-    return found.select(*kept, f"_found.{name}", f"_found.{score}")
+    both = unused_name(docs, "_found")
+    found = docs.select(*kept, predict(F.coalesce(F.col(text), F.lit(""))).alias(both))
+    return found.select(*kept, f"{both}.{name}", f"{both}.{score}")
 
 
 def text_crc(column: str, parts: int) -> Column:
@@ -214,8 +224,9 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5, text: str = "text
     model = train(docs, text, lang)
     if model is None:
         return docs.where(F.col(text).isNotNull())
-    found = identify(docs, model, text, "_lang", "_score")
-    return found.where((F.col("_lang") != UNDETERMINED) & (F.col("_score") >= least_score)).select(*docs.columns)
+    found_lang, score = unused_name(docs, "_lang"), unused_name(docs, "_score")
+    found = identify(docs, model, text, found_lang, score)
+    return found.where((F.col(found_lang) != UNDETERMINED) & (F.col(score) >= least_score)).select(*docs.columns)
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

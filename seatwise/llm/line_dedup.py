@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.arrow_text import NOT_SPACE, Words, bound_batches, byte_buffer, find_words, gram_hashes, small_batches
+from seatwise.llm.arrow_text import NOT_SPACE, Words, bound_batches, byte_buffer, find_words, gram_hashes, small_batches, unused_name
 from seatwise.session import materialize
 
 _LINE = np.arange(256) != 10
@@ -112,18 +112,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     keep an empty text.  ``removed`` names a column for the number of lines
     deleted.
     """
-    lines = repeated_lines(docs, id_col, text, gram, window).select(F.col("row").alias("_row"), F.col("lines").alias("_lines"))
-    joined = docs.withColumn("_row", _row_key(id_col, text)).join(lines, "_row", "left")
+    row_key, gone, changed = (unused_name(docs, c) for c in ("_row", "_lines", "_text"))
+    lines = repeated_lines(docs, id_col, text, gram, window).select(F.col("row").alias(row_key), F.col("lines").alias(gone))
+    joined = docs.withColumn(row_key, _row_key(id_col, text)).join(lines, row_key, "left")
 
     @F.pandas_udf("string")
     def keep(texts: pd.Series, lines: pd.Series) -> pd.Series:
         return pd.Series([t if gone is None else _without(t, gone) for t, gone in zip(texts, lines)], dtype=object)
 
-    changed = joined.withColumn("_text", keep(text, "_lines"))
-    columns = [F.col("_text").alias(text) if c == text else F.col(c) for c in docs.columns if c != removed]
+    joined = joined.withColumn(changed, keep(text, gone))
+    columns = [F.col(changed).alias(text) if c == text else F.col(c) for c in docs.columns if c != removed]
     if removed:
-        columns.append(F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias(removed))
-    return changed.select(*columns)
+        columns.append(F.coalesce(F.size(gone), F.lit(0)).cast("long").alias(removed))
+    return joined.select(*columns)
 
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.arrow_text import (bound_batches, byte_buffer, find_words, gram_hashes, range_hashes, schema_with,
-                                     small_batches)
+                                     small_batches, unused_name)
 from seatwise.llm.fm_index import FmIndex
 from seatwise.session import materialize
 
@@ -143,17 +143,18 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     Adds ``n_words`` and ``n_removed``.  Null texts give an empty text; a
     document's own repeats and rows that share its id do not count as earlier.
     """
-    spans = (repeated_passages(docs, id_col, text, length).groupBy(F.col("row").alias("_row"))
-             .agg(F.collect_set(F.struct("start", "size")).alias("_spans")))
+    row_key, gone = unused_name(docs, "_row"), unused_name(docs, "_spans")
+    spans = (repeated_passages(docs, id_col, text, length).groupBy(F.col("row").alias(row_key))
+             .agg(F.collect_set(F.struct("start", "size")).alias(gone)))
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
-    joined = (docs.withColumn("_row", F.xxhash64(id_col, text)).join(spans, "_row", "left")
-              .select(*others, text, "_spans"))
+    joined = (docs.withColumn(row_key, F.xxhash64(id_col, text)).join(spans, row_key, "left")
+              .select(*others, text, gone))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
             data, offsets = byte_buffer(batch.column(text))
             raw, kept, total, removed = data.tobytes(), [], [], []
-            for a, b, spans in zip(offsets, offsets[1:], batch.column("_spans")):
+            for a, b, spans in zip(offsets, offsets[1:], batch.column(gone)):
                 words = raw[a:b].split()
                 total.append(len(words))
                 if spans.is_valid:

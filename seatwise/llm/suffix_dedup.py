@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.sequence import with_sequence
-from seatwise.llm.arrow_text import BLOCK, bound_batches, byte_buffer, mix, schema_with, small_batches
+from seatwise.llm.arrow_text import BLOCK, bound_batches, byte_buffer, mix, schema_with, small_batches, unused_name
 from seatwise.session import materialize
 
 _PLACE_BITS = 31
@@ -151,18 +151,20 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "
 
     spans = (near.select("number", "places", "size").join(firsts, "number", "left")
              .mapInArrow(cover, "number long, edges array<int>"))
-    spans = numbers.join(spans, "number", "left").select(F.col("row").alias("_row"), F.lit(True).alias("_searched"), F.col("edges").alias("_edges"))
+    row_key, searched, cut, untouched = (unused_name(docs, c) for c in ("_row", "_searched", "_edges", "_whole"))
+    spans = numbers.join(spans, "number", "left").select(
+        F.col("row").alias(row_key), F.lit(True).alias(searched), F.col("edges").alias(cut))
     others = [c for c in docs.columns if c not in (text, "n_bytes", "n_removed", "n_spans")]
-    joined = (docs.withColumn("_row", F.xxhash64(id_col, F.coalesce(text, F.lit("")))).join(spans, "_row", "left")
-              .withColumn("_whole", F.col(id_col).isNotNull() & F.col("_searched").isNull())
-              .select(*others, text, "_edges", "_whole"))
+    joined = (docs.withColumn(row_key, F.xxhash64(id_col, F.coalesce(text, F.lit("")))).join(spans, row_key, "left")
+              .withColumn(untouched, F.col(id_col).isNotNull() & F.col(searched).isNull())
+              .select(*others, text, cut, untouched))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
             data, offsets = byte_buffer(batch.column(text))
             raw, kept, removed, runs = data.tobytes(), [], [], []
-            for a, b, edges, whole in zip(offsets.tolist(), offsets[1:].tolist(), batch.column("_edges").to_pylist(),
-                                          batch.column("_whole").to_pylist()):
+            for a, b, edges, whole in zip(offsets.tolist(), offsets[1:].tolist(), batch.column(cut).to_pylist(),
+                                          batch.column(untouched).to_pylist()):
                 edges = [0, b - a] if whole and b - a >= length else edges or []
                 stops = [0, *edges, b - a]
                 kept.append(b"".join([raw[a + x:a + y] for x, y in zip(stops[::2], stops[1::2])]))

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from seatwise.llm import language_id
 from seatwise.llm.language_id import gram_counts, identify, keep_identified, language_report, train
@@ -30,3 +31,18 @@ def test_odd_rows(spark):
     assert [r.lang_pred for r in found[:2]] == ["de", "en"]
     assert keep_identified(docs).count() == 41
     assert train(docs.limit(0)) is None and keep_identified(docs.limit(0)).count() == 0
+
+
+def test_many_copies_do_not_fill_the_sample(spark, monkeypatch):
+    learned = []
+
+    def count_rows(rows, labels, languages):
+        learned.append(np.bincount(labels).tolist())
+        return np.zeros((language_id.BUCKETS, languages))
+
+    monkeypatch.setattr(language_id, "train_ftrl", count_rows)
+    monkeypatch.setattr(language_id.F, "pmod", lambda value, parts: F.lit(0))
+    docs = spark.createDataFrame([("one text", "en")] * 500 + [("other text", "en"), ("ein text", "de")] * 8, "text string, lang string")
+    train(docs, rows_per_language=50)
+    english, german = learned[0][1], learned[0][0]
+    assert 30 <= english <= 52 and 3 <= german <= 8
