@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.arrow_text import unused_name
 from seatwise.llm.decontamination import drop_contaminated
 from seatwise.llm.language_id import keep_identified
 from seatwise.llm.line_dedup import drop_repeated_lines
@@ -26,8 +27,9 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def unique_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Delete later copies of repeated lines; drop documents of which nothing is left."""
-    cleaned = drop_repeated_lines(docs, removed="_removed")
-    left = (F.col("_removed") == 0) | F.col("text").rlike(r"[^\x09-\x0D ]")
+    removed = unused_name(docs, "_removed")
+    cleaned = drop_repeated_lines(docs, removed=removed)
+    left = (F.col(removed) == 0) | F.col("text").rlike(r"[^\x09-\x0D ]")
     return cleaned.where(left).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
