@@ -5,8 +5,7 @@ may hold commas and ``""`` inside it stands for one quote; nothing is
 trimmed.  Lines are ragged (the catalog feed carries any number of
 prerequisite fields), so ``spark.read.csv`` -- which fixes the width from
 the first line -- cannot be used.  Instead each line is tokenised with one
-regular expression and every token is unquoted, all inside whole-stage
-codegen.
+regular expression and every token is unquoted.
 """
 
 from __future__ import annotations
@@ -39,9 +38,12 @@ def _unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line into its fields (array of strings, empties kept)."""
+    """Split one CSV line into its fields (array of strings, empties kept).
+
+    Lines without a quote are cut at their commas, which is many times faster.
+    """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_TOKEN), 1)
-    return F.transform(tokens, _unquote)
+    return F.when(line.contains('"'), F.transform(tokens, _unquote)).otherwise(F.split(line, ",", -1))
 
 
 def field_count(line: Column, fields: Column) -> Column:

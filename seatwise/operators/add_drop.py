@@ -38,14 +38,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from seatwise import schemas
 from seatwise.functions import ordered_pass
 from seatwise.functions.fields import cut_trailing_spaces, field, too_long
 from seatwise.operators.students import Registration, register_students
 from seatwise.session import materialize
-from seatwise.sources.feeds import parse_add_drop_lines, split_lines
+from seatwise.sources.feeds import parse_add_drop_lines, stored_split
 from seatwise.sources.tables import Tables
 
 OPEN = 2 ** 62  # "to_seq" of a row that is never dropped
@@ -152,8 +151,8 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
 
     ``seq_offset`` continues the numbering of an earlier run (incremental loads).
     """
-    split = split_lines(lines).filter(~F.col("is_empty") & F.col("cut_off"))
-    cut_rows = split.select(
+    lines = stored_split(lines)
+    cut_rows = lines.filter(~F.col("is_empty") & F.col("cut_off")).select(
         "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), field(F.col("fields"), 1).alias("op"),
         F.lit("rejected").alias("status"),
         F.when(F.col("n_fields") < 4, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
@@ -208,6 +207,7 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
     untouched = stored.filter(~F.col("term_code").isin(terms)) if terms else stored
     history = as_history(untouched.select(*KEY, F.lit(0).cast("bigint").alias("from_seq"),
                                           F.lit(OPEN).alias("to_seq"), "grade"))
+    event_columns = ["seq", *KEY, "is_add", "capacity", "stored_present", "stored_graded"]
     decided_parts = []
     interval_parts = []
     for number, wave in enumerate(_term_waves(live, edges, offerings, stored, terms) or [[]]):
@@ -226,12 +226,12 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
                & (F.col("h_term") < F.col("term_code"))
                & (F.col("h_from") < F.col("seq")) & (F.col("seq") < F.col("h_to")))
         unmet = pairs.join(history_w, met, "left_anti").select("seq").distinct().withColumn("unmet", F.lit(True))
-        adds = (adds.join(unmet, "seq", "left")
-                .withColumn("prereq_ok", F.col("unmet").isNull())
-                .withColumn("eligible", F.col("prereq_ok") & F.col("has_offering") & F.col("has_student")))
-        events = (adds.filter(F.col("eligible")).drop("unmet", "prereq_ok", "eligible")
-                  .unionByName(drops)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        adds = materialize(adds.join(unmet, "seq", "left")
+                           .withColumn("prereq_ok", F.col("unmet").isNull())
+                           .withColumn("eligible", F.col("prereq_ok") & F.col("has_offering") & F.col("has_student"))
+                           .select("seq", *KEY, "is_add", "capacity", "has_offering", "stored_present", "stored_graded",
+                                   "prereq_ok", "eligible"))
+        events = adds.filter(F.col("eligible")).select(*event_columns).unionByName(drops.select(*event_columns))
         c0 = stored_t.groupBy("key_course", "term_code").agg(F.count(F.lit(1)).alias("c0"))
         # The head count never exceeds the stored rows plus the distinct students
         # who add without holding a stored row, so that sum decides whether the
@@ -248,7 +248,6 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         sized = sized.withColumn("binds", binds)
         decided = materialize(_decide_unbound(sized.filter(~F.col("binds")))
                               .unionByName(_decide_bound(sized.filter(F.col("binds")))))
-        events.unpersist()
         intervals = materialize(_presence_intervals(decided, stored_t))
         decisions = decided.select("seq", "status", "reason")
 

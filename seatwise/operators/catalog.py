@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.functions.fields import cut_trailing_spaces, too_long
-from seatwise.sources.feeds import parse_course_lines, split_lines
+from seatwise.sources.feeds import parse_course_lines, stored_split
 from seatwise.sources.tables import Tables
 
 OFFERING_KEY = ["course_id", "term_code"]
@@ -60,8 +60,8 @@ def judge_catalog_lines(parsed: DataFrame) -> DataFrame:
 
 def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
     """Apply a catalog feed (raw lines, copies removed) to the stored catalog."""
-    split = split_lines(lines).filter(~F.col("is_empty"))
-    cut_rows = split.filter(F.col("cut_off")).select(
+    lines = stored_split(lines)
+    cut_rows = lines.filter(~F.col("is_empty") & F.col("cut_off")).select(
         "file_name", "line_no", F.lit(0).alias("item"),
         F.when(F.col("n_fields") < 5, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
 

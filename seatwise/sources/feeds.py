@@ -25,6 +25,7 @@ from seatwise.functions.fields import (
     round_decimal_text,
 )
 from seatwise.functions.sequence import with_sequence
+from seatwise.session import materialize
 from seatwise.sources.tables import table_path
 
 FEED_LABELS = {"course_feed": "course", "add_drop_feed": "add_drop", "grade_feed": "grade"}
@@ -55,6 +56,13 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return raw.dropDuplicates(["file_name", "line_no"])
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return (lines
+            .withColumn("fields", csv_fields(F.col("line")))
+            .withColumn("n_fields", field_count(F.col("line"), F.col("fields")))
+            .withColumn("is_empty", F.col("line") == ""))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``n_fields``, ``is_empty``, ``short_line_no`` and ``cut_off``.
 
@@ -67,24 +75,39 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Lines with a column ``ended_at`` belong to files of which an earlier part
     was read before; it holds the short line found there, if any.
     """
-    with_fields = (lines
-                   .withColumn("fields", csv_fields(F.col("line")))
-                   .withColumn("n_fields", field_count(F.col("line"), F.col("fields")))
-                   .withColumn("is_empty", F.col("line") == ""))
-    short = (with_fields
-             .filter(~F.col("is_empty") & (F.col("n_fields") < MIN_FIELDS))
-             .groupBy("file_name")
-             .agg(F.min("line_no").alias("short_line_no")))
+    with_fields = _with_fields(lines)
+    return _with_cut_off(with_fields, _short_lines(with_fields))
+
+
+def _short_lines(with_fields: DataFrame) -> DataFrame:
+    return (with_fields
+            .filter(~F.col("is_empty") & (F.col("n_fields") < MIN_FIELDS))
+            .groupBy("file_name")
+            .agg(F.min("line_no").alias("short_line_no")))
+
+
+def _with_cut_off(with_fields: DataFrame, short: DataFrame) -> DataFrame:
     joined = with_fields.join(short, "file_name", "left")
-    if "ended_at" in lines.columns:
+    if "ended_at" in with_fields.columns:
         joined = joined.withColumn("short_line_no", F.least("short_line_no", "ended_at"))
     return (joined
             .withColumn("cut_off", F.coalesce(F.col("line_no") >= F.col("short_line_no"), F.lit(False))))
 
 
+def stored_split(lines: DataFrame) -> DataFrame:
+    """``split_lines`` with the fields stored, for loads that go through a feed several times.
+
+    Copies are removed and lines split once, and Spark knows the size of the
+    stored table of short lines before it plans the join.  The parsers take the
+    result in place of raw lines.
+    """
+    with_fields = materialize(_with_fields(lines).drop("line"))
+    return _with_cut_off(with_fields, materialize(_short_lines(with_fields)))
+
+
 def readable_lines(lines: DataFrame) -> DataFrame:
     """Split lines that are read: non-empty and before the file's cut-off."""
-    split = split_lines(lines)
+    split = lines if "cut_off" in lines.columns else split_lines(lines)
     return split.filter(~F.col("is_empty") & ~F.col("cut_off"))
 
 
@@ -100,6 +123,8 @@ def _typed_and_numbered(lines: DataFrame, typed: list, offset: int, numbered: bo
     its split fields).  With ``numbered=False`` the global sort is skipped and
     ``seq`` is null, for checks that never use it.
     """
+    if numbered and "cut_off" not in lines.columns:
+        lines = stored_split(lines)
     rows = readable_lines(lines).select("file_name", "line_no", "received_at", *typed)
     if numbered:
         rows = with_sequence(rows, SEQ_ORDER, "seq", offset)
