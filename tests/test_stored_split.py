@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.add_drop import apply_add_drop
 from seatwise.sources.feeds import parse_add_drop_lines, stored_split
 from seatwise.sources.tables import empty_tables
+from seatwise.streaming import incremental
 
 # Made-up request lines: a quoted name, an empty line and a short line that ends its file.
 LINES = ['ADD,V00000001,"Li, An",MATH 100,202601', "", "DROP,V00000002,Bo,MATH 100,202601", "DROP,x", "ADD,V00000003,Cy,MATH 100,202601"]
@@ -35,3 +36,9 @@ def test_add_drop_load_reads_each_raw_line_once(spark):
     assert {(r.line_no, r.reason) for r in run.outcomes.collect()} == {
         (1, "NO_OFFERING"), (3, "NOT_FOUND"), (4, "SHORT_LINE"), (5, "AFTER_SHORT_LINE")}
     assert read.value == len(LINES)
+
+
+def test_hourly_counts_join_lines_only_with_where_files_end(spark):
+    counted = incremental.requests_by_hour(_lines(spark))
+    assert [(r.is_add, r.student_id, r.n) for r in counted.orderBy("student_id").collect()] == [(True, "V00000001", 1), (False, "V00000002", 1)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
