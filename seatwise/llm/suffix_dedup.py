@@ -7,12 +7,14 @@ drops out before the next doubling.  The first round looks only at positions
 that every string of ``length`` bytes must hold one of (the least rank among
 its own), so most text leaves the search with a few per cent of its positions
 ranked.  The last round gives every string's first place; all later places
-are deleted.  Ranks are named by 64-bit hashes of the pairs.
+are deleted.  It takes the ranks in parts, so that shuffle files of all strings
+never stand on disk together.  Ranks are named by 64-bit hashes of the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +26,29 @@ from seatwise.llm.arrow_text import BLOCK, bound_batches, byte_buffer, mix, sche
 from seatwise.session import materialize
 
 _PLACE_BITS = 31
+#: Parts in which the last round goes through the ranks; only one part's shuffle files are on disk at a time.
+PARTS = 3
 
 
-def _doubled(ranks: np.ndarray, step: int) -> np.ndarray:
-    """Ranks at twice the offset from pairs of ranks ``step`` apart."""
-    return mix(ranks[:-step] * np.uint64(0x9E3779B97F4A7C15) + ranks[step:]) if len(ranks) > step else ranks[:0]
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTE_RANKS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length`` bytes at each position that has so many."""
-    ranks, size = mix(data.astype(np.uint64) + np.uint64(1)), 1
+    """Rank of the ``length`` bytes at each position that has so many.
+
+    Ranks at twice the offset are sums of pairs of ranks, the first with a
+    factor of its own; their bits are spread at 16 bytes and at the end.
+    """
+    ranks, size = _BYTE_RANKS[data], 1
     while size < length:
         step = min(size, length - size)
-        ranks, size = _doubled(ranks, step), size + step
+        if len(ranks) <= step:
+            return ranks[:0]
+        doubled = ranks[:-step] * np.uint64(pow(_FACTOR, size, 1 << 64))
+        doubled += ranks[step:]
+        size += step
+        ranks = mix(doubled) if size in (16, length) else doubled
     return ranks
 
 
@@ -76,6 +88,15 @@ def _starts_near(places: np.ndarray, size: int, length: int, run: int) -> np.nda
     return np.flatnonzero(np.cumsum(change[:-1]))
 
 
+def _ranks_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Rank of the ``length`` bytes at each of ``starts``; bytes outside these strings are passed over."""
+    change = np.zeros(len(data) + 1, np.int32)
+    change[starts] = 1
+    change[starts + length] -= 1
+    inside = np.cumsum(change[:-1]) > 0
+    return string_ranks(data[inside], length)[np.cumsum(inside)[starts] - 1]
+
+
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """Replace every text by the bytes that no repeated string covers (column type binary).
 
@@ -114,25 +135,31 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "
             .groupBy(F.shiftright("place", _PLACE_BITS).alias("number"))
             .agg(F.collect_set(F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")).alias("places")))
     near = materialize(numbers.join(near, "number"))
-    texts = rows.select("row", "text").join(near, "row").dropDuplicates(["row"]).select("number", "text", "places")
+    texts = materialize(rows.select("row", "text").join(near, "row").dropDuplicates(["row"]).select("number", "text", "places"))
 
-    def rank_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank_all(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
             data, offsets = byte_buffer(batch.column("text"))
             found, at = [], []
             for n, a, b, places in zip(batch.column("number").to_numpy(), offsets, offsets[1:], batch.column("places")):
                 starts = _starts_near(places.values.to_numpy().astype(np.int64), b - a, length, run)
                 for low, high in _blocks(b - a, length - 1):
-                    ranks = string_ranks(data[a + low:a + high], length)
                     own = starts[(starts >= low) & (starts <= high - length)]
-                    found.append(ranks[own - low])
+                    ranks = _ranks_at(data[a + low:a + high], own - low, length)
+                    chosen = ranks % np.uint64(PARTS) == part
+                    own, ranks = own[chosen], ranks[chosen]
+                    found.append(ranks)
                     at.append((int(n) << _PLACE_BITS) + own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(at))], ["rank", "place"])
 
-    firsts = texts.mapInArrow(rank_all, "rank long, place long").groupBy("rank").agg(F.min("place").alias("place"))
-    firsts = (firsts.groupBy(F.shiftright("place", _PLACE_BITS).alias("number"))
-              .agg(F.collect_list(F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")).alias("firsts")))
+    def first_places(part: int) -> DataFrame:
+        firsts = texts.mapInArrow(partial(rank_all, part), "rank long, place long").groupBy("rank").agg(F.min("place").alias("place"))
+        return materialize(firsts.groupBy(F.shiftright("place", _PLACE_BITS).alias("number"))
+                           .agg(F.collect_list(F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")).alias("firsts")))
+
+    firsts = (reduce(DataFrame.union, [first_places(part) for part in range(PARTS)])
+              .groupBy("number").agg(F.flatten(F.collect_list("firsts")).alias("firsts")))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,8 +176,9 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str = "
                 spans.append(edges.astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("number"), pa.array(spans, pa.list_(pa.int32()))], ["number", "edges"])
 
-    spans = (near.select("number", "places", "size").join(firsts, "number", "left")
-             .mapInArrow(cover, "number long, edges array<int>"))
+    # Stored before the texts are read again, so that the strings' shuffle files are gone by then.
+    spans = materialize(near.select("number", "places", "size").join(firsts, "number", "left")
+                        .mapInArrow(cover, "number long, edges array<int>"))
     row_key, searched, cut, untouched = (unused_name(docs, c) for c in ("_row", "_searched", "_edges", "_whole"))
     spans = numbers.join(spans, "number", "left").select(
         F.col("row").alias(row_key), F.lit(True).alias(searched), F.col("edges").alias(cut))
