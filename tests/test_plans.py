@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.operators import maintenance
+from seatwise.operators.analytics import prereq_effect
 from seatwise.operators.grades import apply_grades
 from seatwise.plans import jobs
 from seatwise.sources.feeds import read_feed
-from seatwise.sources.tables import load_tables
+from seatwise.sources.tables import empty_tables, load_tables
 
 RELATIONAL = [
     "enrollment_report", "class_list", "class_list_for_offering", "transcript", "transcript_for_student",
@@ -61,3 +62,15 @@ def test_offering_filter_reaches_both_scans(spark, data_dir):
 def test_enrollment_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.enrollment_report(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<course_id:string,term_code:int>" in text
+
+
+def test_grades_are_spread_by_student_before_they_are_grouped(spark):
+    tables = empty_tables(spark).with_(
+        enrollments=spark.createDataFrame([("A", 1, "s", 60), ("B", 2, "s", 70)], "course_id string, term_code int, student_id string, grade int"),
+        prerequisites=spark.createDataFrame([("A", "B", 2)], "prereq string, course_id string, term_code int"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        prereq_effect(tables).explain()
+    lines = out.getvalue().splitlines()
+    below = [after for line, after in zip(lines, lines[1:]) if "keys=[student_id" in line and "partial_sum(grade#" in line]
+    assert below and all("Exchange" in line for line in below)
