@@ -97,7 +97,7 @@ def cut_trailing_spaces(value: Column, limit: int) -> Column:
 
 def too_long(value: Column, limit: int) -> Column:
     """True when a value exceeds its limit even after cutting trailing spaces."""
-    return F.char_length(cut_trailing_spaces(value, limit)) > limit
+    return (F.char_length(value) > limit) & (F.char_length(cut_trailing_spaces(value, limit)) > limit)
 
 
 def valid_student_id(student_id: Column) -> Column:

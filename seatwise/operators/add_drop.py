@@ -33,7 +33,8 @@ the loop restartable from stored data after an executor loss.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,10 +42,10 @@ from pyspark.sql import types as T
 
 from seatwise import schemas
 from seatwise.functions import ordered_pass
-from seatwise.functions.fields import cut_trailing_spaces, field, too_long
+from seatwise.functions.fields import cut_trailing_spaces, too_long
 from seatwise.operators.students import Registration, register_students
 from seatwise.session import materialize
-from seatwise.sources.feeds import parse_add_drop_lines, stored_split
+from seatwise.sources.feeds import readable_lines, request_columns, stored_split
 from seatwise.sources.tables import Tables
 
 OPEN = 2 ** 62  # "to_seq" of a row that is never dropped
@@ -146,32 +147,39 @@ def _term_waves(live: DataFrame, edges: DataFrame, offerings: DataFrame, stored:
     return waves
 
 
+def _typed_requests(split: DataFrame) -> DataFrame:
+    """Requests with the reason why a line is refused whatever the tables hold."""
+    typed = split.withColumns(request_columns(split))
+    static_reason = (
+        F.when(F.col("n_fields") == 4, F.lit("SHORT_LINE"))
+        .when(F.col("term_code").isNull(), F.lit("BAD_VALUE"))
+        .when(F.col("is_add") & (too_long(F.col("student_id"), schemas.STUDENT_ID_LEN)
+                                 | too_long(F.col("course_id"), schemas.COURSE_ID_LEN)), F.lit("TOO_LONG")))
+    return typed.withColumn("static_reason", static_reason).drop("fields", "raw_term")
+
+
 def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> AddDropRun:
     """Apply an add/drop feed (raw lines, copies removed) in order.
 
     ``seq_offset`` continues the numbering of an earlier run (incremental loads).
     """
-    lines = stored_split(lines)
-    cut_rows = lines.filter(~F.col("is_empty") & F.col("cut_off")).select(
-        "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), field(F.col("fields"), 1).alias("op"),
-        F.lit("rejected").alias("status"),
+    lines = stored_split(lines, _typed_requests)
+    cut_rows = lines.filter("cut_off").select(
+        "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), "op", F.lit("rejected").alias("status"),
         F.when(F.col("n_fields") < 4, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
 
-    requests = parse_add_drop_lines(lines, seq_offset)
+    requests = readable_lines(lines).withColumn("seq", F.col("seq") + seq_offset)
     registration = register_students(tables.students, requests)
-    students = registration.students
+    new_students = materialize(registration.new_students)
+    students = tables.students.unionByName(new_students)
+    registration = replace(registration, students=students, new_students=new_students)
 
     sid, cid = F.col("student_id"), F.col("course_id")
-    static_reason = (
-        F.when(F.col("n_fields") == 4, F.lit("SHORT_LINE"))
-        .when(F.col("term_code").isNull(), F.lit("BAD_VALUE"))
-        .when(F.col("is_add") & (too_long(sid, schemas.STUDENT_ID_LEN) | too_long(cid, schemas.COURSE_ID_LEN)),
-              F.lit("TOO_LONG")))
     req = requests.select(
         "file_name", "line_no", "seq", "op", "is_add", "term_code", "student_id",
         F.when(F.col("is_add"), cut_trailing_spaces(cid, schemas.COURSE_ID_LEN)).otherwise(cid).alias("key_course"),
         F.when(F.col("is_add"), cut_trailing_spaces(sid, schemas.STUDENT_ID_LEN)).otherwise(sid).alias("key_student"),
-        static_reason.alias("static_reason"))
+        "static_reason")
 
     offerings = tables.course_offerings.select(
         F.col("course_id").alias("key_course"), "term_code", "capacity", F.lit(True).alias("has_offering"))
@@ -270,12 +278,10 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         interval_parts.append(intervals)
         history = history.unionByName(as_history(intervals))
 
-    static_rows = req.filter(F.col("static_reason").isNotNull()).select(
-        "seq", F.lit("rejected").alias("status"), F.col("static_reason").alias("reason"))
-    decided = static_rows
-    for part in decided_parts:
-        decided = decided.unionByName(part)
-    judged = req.join(decided, "seq")
+    # Requests that break a rule by themselves have no decision.
+    judged = (req.join(reduce(DataFrame.unionByName, decided_parts), "seq", "left")
+              .withColumn("status", F.coalesce("status", F.lit("rejected")))
+              .withColumn("reason", F.coalesce("static_reason", "reason")))
     outcomes = cut_rows.unionByName(judged.select(*OUTCOME_COLUMNS))
 
     final = untouched.select(F.col("key_course").alias("course_id"), "term_code",

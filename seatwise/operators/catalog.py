@@ -61,7 +61,7 @@ def judge_catalog_lines(parsed: DataFrame) -> DataFrame:
 def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
     """Apply a catalog feed (raw lines, copies removed) to the stored catalog."""
     lines = stored_split(lines)
-    cut_rows = lines.filter(~F.col("is_empty") & F.col("cut_off")).select(
+    cut_rows = lines.filter("cut_off").select(
         "file_name", "line_no", F.lit(0).alias("item"),
         F.when(F.col("n_fields") < 5, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
 

@@ -55,7 +55,7 @@ def apply_grade_updates(enrollments: DataFrame, judged: DataFrame) -> DataFrame:
 def apply_grades(enrollments: DataFrame, lines: DataFrame, seq_offset: int = 0) -> GradeLoad:
     """Apply a grade feed (raw lines, copies removed) to ``enrollments``."""
     lines = stored_split(lines)
-    cut_rows = lines.filter(~F.col("is_empty") & F.col("cut_off")).select(
+    cut_rows = lines.filter("cut_off").select(
         "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), F.lit("rejected").alias("status"),
         F.when(F.col("n_fields") < 4, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
     judged = judge_grade_lines(parse_grade_lines(lines, seq_offset), enrollments)

@@ -11,7 +11,11 @@ effect in ``seq`` order: rank by ``received_at``, then ``file_name``, then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise import schemas
@@ -24,13 +28,15 @@ from seatwise.functions.fields import (
     parse_int_text,
     round_decimal_text,
 )
-from seatwise.functions.sequence import with_sequence
 from seatwise.session import materialize
 from seatwise.sources.tables import table_path
 
 FEED_LABELS = {"course_feed": "course", "add_drop_feed": "add_drop", "grade_feed": "grade"}
-SEQ_ORDER = ["received_at", "file_name", "line_no"]
 MIN_FIELDS = 4
+#: Lines of a file that stay together when lines are spread, so that a huge file is shared among tasks.
+BLOCK = 1 << 16
+#: Fields with a column of their own in stored lines; the others stay in an array.
+OWN_COLUMNS = 5
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,10 +56,18 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Spread lines by file and ``block``, a run of its lines."""
+    return lines.withColumn("block", F.floor(F.col("line_no") / BLOCK)).repartition("file_name", "block")
+
+
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Read a landed feed with its explicit schema; repeated copies count once."""
+    """Read a landed feed with its explicit schema; repeated copies count once.
+
+    Lines come spread by ``block``, which numbering them needs as well.
+    """
     raw = spark.read.schema(schemas.FEED_LINES).parquet(table_path(root, feed))
-    return raw.dropDuplicates(["file_name", "line_no"])
+    return _in_blocks(raw).dropDuplicates(["file_name", "block", "line_no"])
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -81,7 +95,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def _short_lines(with_fields: DataFrame) -> DataFrame:
     return (with_fields
-            .filter(~F.col("is_empty") & (F.col("n_fields") < MIN_FIELDS))
+            .filter(F.col("n_fields").between(1, MIN_FIELDS - 1))
             .groupBy("file_name")
             .agg(F.min("line_no").alias("short_line_no")))
 
@@ -94,21 +108,54 @@ def _with_cut_off(with_fields: DataFrame, short: DataFrame) -> DataFrame:
             .withColumn("cut_off", F.coalesce(F.col("line_no") >= F.col("short_line_no"), F.lit(False))))
 
 
-def stored_split(lines: DataFrame) -> DataFrame:
-    """``split_lines`` with the fields stored, for loads that go through a feed several times.
+def _same(left: str, right: str, columns: list[str]) -> Column:
+    """Rows of two aliased tables agree in ``columns``, nulls included."""
+    return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))
+
+
+def _own_columns(split: DataFrame) -> DataFrame:
+    """Split lines with a column for each of the first fields and an array of the others."""
+    fields = F.col("fields")
+    more = F.when(F.col("n_fields") > OWN_COLUMNS, F.slice(fields, OWN_COLUMNS + 1, F.size(fields)))
+    return split.withColumns({**{f"field_{i}": field(fields, i) for i in range(1, OWN_COLUMNS + 1)}, "more_fields": more}).drop("fields")
+
+
+def stored_split(lines: DataFrame, typed: Callable[[DataFrame], DataFrame] = _own_columns) -> DataFrame:
+    """Non-empty lines as ``split_lines`` gives them, stored and with ``seq``, for loads that go through a feed several times.
 
-    Copies are removed and lines split once, and Spark knows the size of the
-    stored table of short lines before it plans the join.  The parsers take the
-    result in place of raw lines.
+    Copies are removed, lines split and put in order once.  Lines are sorted
+    within blocks of a file only: what stands before a block comes from a
+    table with one row per block.  The parsers take the result in place of
+    raw lines, unless ``typed`` puts other columns in place of the fields.
     """
-    with_fields = materialize(_with_fields(lines).drop("line"))
-    return _with_cut_off(with_fields, materialize(_short_lines(with_fields)))
+    if "block" not in lines.columns:
+        lines = _in_blocks(lines)
+    group = ["received_at", "file_name", "block"]
+    stored = materialize(typed(_with_fields(lines).where(~F.col("is_empty")).drop("line", "is_empty"))
+                         .sortWithinPartitions("file_name", "block", "received_at", "line_no")
+                         .withColumn("place", F.monotonically_increasing_id()))
+    cut = _with_cut_off(stored, materialize(_short_lines(stored)))
+    # The lines of a block that are read stand before those that are cut off.
+    blocks = cut.groupBy(*group).agg(F.min("place").alias("first"), F.count(F.when(~F.col("cut_off"), 1)).alias("n"),
+                                     F.first("short_line_no").alias("short_line_no"))
+    before = F.sum("n").over(Window.orderBy(*group)) - F.col("n")
+    blocks = materialize(blocks.select(*group, "short_line_no", (before - F.col("first") + 1).alias("shift")))
+    cut_off = F.coalesce(F.col("line_no") >= F.col("b.short_line_no"), F.lit(False))
+    return (stored.alias("l").join(blocks.alias("b"), _same("l", "b", group))
+            .select("l.*", "b.short_line_no", cut_off.alias("cut_off"), F.when(~cut_off, F.col("place") + F.col("shift")).alias("seq"))
+            .drop("block", "place"))
+
+
+def nth_field(lines: DataFrame, position: int) -> Column:
+    """1-based field of split lines, stored or not; null when the line is shorter."""
+    name = f"field_{position}"
+    return F.col(name) if name in lines.columns else field(F.col("fields"), position)
 
 
 def readable_lines(lines: DataFrame) -> DataFrame:
     """Split lines that are read: non-empty and before the file's cut-off."""
     split = lines if "cut_off" in lines.columns else split_lines(lines)
-    return split.filter(~F.col("is_empty") & ~F.col("cut_off"))
+    return split.filter((F.col("n_fields") > 0) & ~F.col("cut_off"))
 
 
 def with_arrival(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,57 +163,59 @@ def with_arrival(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.join(lines.select("file_name", "line_no", "received_at"), ["file_name", "line_no"])
 
 
-def _typed_and_numbered(lines: DataFrame, typed: list, offset: int, numbered: bool) -> DataFrame:
-    """Readable lines projected to ``typed`` columns, then numbered.
+def _split_for(lines: DataFrame, numbered: bool) -> DataFrame:
+    """Readable lines with their fields and ``seq``.
 
-    Numbering sorts and stores the typed columns only (not the raw line and
-    its split fields).  With ``numbered=False`` the global sort is skipped and
-    ``seq`` is null, for checks that never use it.
+    With ``numbered=False`` lines need not be stored in order and ``seq`` is
+    null, for checks that never use it.
     """
-    if numbered and "cut_off" not in lines.columns:
-        lines = stored_split(lines)
-    rows = readable_lines(lines).select("file_name", "line_no", "received_at", *typed)
-    if numbered:
-        rows = with_sequence(rows, SEQ_ORDER, "seq", offset)
-    else:
-        rows = rows.withColumn("seq", F.lit(None).cast("bigint"))
-    names = [c for c in rows.columns if c not in ("file_name", "line_no", "received_at", "seq")]
-    return rows.select("file_name", "line_no", "seq", *names)
+    if not numbered:
+        return readable_lines(lines).withColumn("seq", F.lit(None).cast("bigint"))
+    return readable_lines(lines if "seq" in lines.columns else stored_split(lines))
+
+
+def _numbers(offset: int) -> list:
+    return ["file_name", "line_no", (F.col("seq") + offset).alias("seq")]
 
 
 def parse_course_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed catalog records with their prerequisite lists."""
-    fields = F.col("fields")
-    raw_term = field(fields, 3)
-    raw_capacity = field(fields, 5)
-    return _typed_and_numbered(lines, [
-        field(fields, 1).alias("course_id"),
-        field(fields, 2).alias("name"),
+    lines = _split_for(lines, numbered)
+    raw_term, raw_capacity = nth_field(lines, 3), nth_field(lines, 5)
+    prereqs = (F.coalesce("more_fields", F.array().cast("array<string>")) if "more_fields" in lines.columns
+               else F.slice("fields", 6, F.greatest(F.size("fields") - 5, F.lit(0))))
+    return lines.select(
+        *_numbers(seq_offset),
+        nth_field(lines, 1).alias("course_id"),
+        nth_field(lines, 2).alias("name"),
         raw_term.alias("raw_term"),
         parse_int_text(raw_term).alias("term_code"),
-        field(fields, 4).alias("instructor"),
+        nth_field(lines, 4).alias("instructor"),
         raw_capacity.alias("raw_capacity"),
         parse_int_text(raw_capacity).alias("capacity"),
-        F.slice(fields, 6, F.greatest(F.size(fields) - 5, F.lit(0))).alias("prereqs"),
-        "n_fields",
-    ], seq_offset, numbered)
+        prereqs.alias("prereqs"),
+        "n_fields")
+
+
+def request_columns(lines: DataFrame) -> dict[str, Column]:
+    """Typed columns of add/drop requests, from split lines."""
+    op, raw_term = nth_field(lines, 1), nth_field(lines, 5)
+    return {
+        "op": op,
+        "is_add": F.coalesce(op == "ADD", F.lit(False)),
+        "student_id": nth_field(lines, 2),
+        "student_name": nth_field(lines, 3),
+        "course_id": nth_field(lines, 4),
+        "raw_term": raw_term,
+        "term_code": parse_int_text(raw_term),
+        "n_fields": F.col("n_fields").cast("int"),
+    }
 
 
 def parse_add_drop_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed, ordered add/drop requests."""
-    fields = F.col("fields")
-    op = field(fields, 1)
-    raw_term = field(fields, 5)
-    return _typed_and_numbered(lines, [
-        op.alias("op"),
-        F.coalesce(op == "ADD", F.lit(False)).alias("is_add"),
-        field(fields, 2).alias("student_id"),
-        field(fields, 3).alias("student_name"),
-        field(fields, 4).alias("course_id"),
-        raw_term.alias("raw_term"),
-        parse_int_text(raw_term).alias("term_code"),
-        F.col("n_fields").cast("int").alias("n_fields"),
-    ], seq_offset, numbered)
+    lines = _split_for(lines, numbered)
+    return lines.select(*_numbers(seq_offset), *(column.alias(name) for name, column in request_columns(lines).items()))
 
 
 def grade_value(raw_grade):
@@ -181,20 +230,19 @@ def grade_value(raw_grade):
 
 def parse_grade_lines(lines: DataFrame, seq_offset: int = 0, numbered: bool = True) -> DataFrame:
     """Typed, ordered grade lines with the validity of each grade text."""
-    fields = F.col("fields")
-    raw_term = field(fields, 2)
-    raw_grade = field(fields, 4)
+    lines = _split_for(lines, numbered)
+    raw_term, raw_grade = nth_field(lines, 2), nth_field(lines, 4)
     grade, grade_ok = grade_value(raw_grade)
-    return _typed_and_numbered(lines, [
-        field(fields, 1).alias("course_id"),
+    return lines.select(
+        *_numbers(seq_offset),
+        nth_field(lines, 1).alias("course_id"),
         raw_term.alias("raw_term"),
         parse_int_text(raw_term).alias("term_code"),
-        field(fields, 3).alias("student_id"),
+        nth_field(lines, 3).alias("student_id"),
         raw_grade.alias("raw_grade"),
         grade.alias("grade"),
         grade_ok.alias("grade_ok"),
-        is_decimal_text(raw_grade).alias("is_number"),
-    ], seq_offset, numbered)
+        is_decimal_text(raw_grade).alias("is_number"))
 
 
 PARSE_COURSE_COLUMNS = ["file_name", "line_no", "seq", "course_id", "name", "raw_term", "term_code",
