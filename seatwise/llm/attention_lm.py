@@ -4,8 +4,9 @@ The model predicts the class of the next subword from the ``HALF`` to
 ``2 * HALF`` subwords before it.  Within its class a subword has a probability
 that depends on the subword before it, taken from counts over all learning texts.
 Classes group subwords with similar neighbours, counted over all learning texts
-too.  The attention weights are trained in numpy on windows drawn from every
-position of those texts; their number grows with the square root of the text.
+too.  The attention weights start from windows drawn from every position of those
+texts.  Then every subword of all of them is learned from: each task trains on its
+texts, and the tasks' weights are averaged.
 
 A text is scored in overlapping windows: each window's first half only gives
 context to the second, so every subword is scored once.
@@ -43,9 +44,11 @@ LEADERS = 224
 WIDTH = 8
 #: Subwords that are told apart as neighbours when classes are formed.
 NEIGHBOURS = 256
-#: Training windows of a step, and steps at least.
+#: Windows worked on at once, and first training steps at least.
 BATCH = 256
 LEAST_STEPS = 1500
+#: Batches whose gradients are added up for a step when all texts are learned from.
+BATCHES_A_STEP = 16
 #: Bytes of text that a task works on at once.
 PIECE = 1 << 20
 #: Words whose counts are sent to every task; the rest are joined.
@@ -64,51 +67,82 @@ class Model(NamedTuple):
 
 
 _FUTURE = np.triu(np.full((HALF, 2 * HALF), -1e9, np.float32), HALF + 1)
+_PAST = (_FUTURE == 0).astype(np.float32)
 
 
 def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
 
 
+def _turned(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
+def _exp(x: np.ndarray) -> np.ndarray:
+    """exp(x) in place; x counts as 60 at most and -60 at least, so that sums stay finite and above 0."""
+    return np.exp(np.clip(x, -60, 60, out=x), out=x)
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return _times(x, np.ones((x.shape[-1], 1), x.dtype))
+
+
+def _sums_by_id(ids: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each id below ``size``, 65,536 at most."""
+    order = np.argsort(ids.astype(np.uint16), kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.diff(ids, prepend=-1))
+    sums = np.zeros((size, values.shape[1]), values.dtype)
+    sums[ids[first]] = np.add.reduceat(values.take(order, axis=0), first)
+    return sums
+
+
 def _forward(p: dict[str, np.ndarray], ids: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Logits (window, place, class) for the subwords after each place of the second halves.
 
     ``opening`` marks windows at the head of a text, whose first half is empty.
     """
-    x = p["token"][ids] + p["place"]
+    x = p["token"].take(ids, axis=0)
+    x += p["place"]
     late = np.ascontiguousarray(x[:, HALF:])
     q, k, v = _times(late, p["query"]), _times(x, p["key"]), _times(x, p["value"])
-    weights = q @ k.transpose(0, 2, 1)
+    weights = q @ _turned(k)
     weights *= np.float32(WIDTH ** -0.5)
-    weights += _FUTURE
-    weights[opening, :, :HALF] = -1e9
-    weights -= weights.max(axis=-1, keepdims=True)
-    np.exp(weights, out=weights)
-    weights /= weights.sum(axis=-1, keepdims=True)
+    _exp(weights)
+    weights *= _PAST
+    weights[opening, :, :HALF] = 0
+    weights /= _row_sums(weights)
     mixed = weights @ v
     return _times(late, p["out"]) + _times(mixed, p["mixed"]) + p["bias"], (x, late, q, k, v, weights, mixed)
 
 
-def _gradients(p: dict[str, np.ndarray], ids: np.ndarray, opening: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+def _layer_gradients(p: dict[str, np.ndarray], ids: np.ndarray, opening: np.ndarray,
+                     targets: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
+    """The loss, its gradients for all parameters but ``token``, and those for each embedding that was read."""
     logits, (x, late, q, k, v, weights, mixed) = _forward(p, ids, opening)
-    logits -= logits.max(axis=-1, keepdims=True)
-    chance = np.exp(logits)
-    chance /= chance.sum(axis=-1, keepdims=True)
+    chance = _exp(logits)
+    chance /= _row_sums(chance)
     flat, wanted = chance.reshape(-1, CLASSES), targets.ravel()
     loss = -np.log(flat[np.arange(len(flat)), wanted] + 1e-9).mean()
     flat[np.arange(len(flat)), wanted] -= 1
-    error = chance / np.float32(len(flat))
+    error = np.divide(chance, np.float32(len(flat)), out=chance)
     d_mixed = _times(error, p["mixed"].T)
-    d_weights = d_mixed @ v.transpose(0, 2, 1)
-    d_scores = weights * (d_weights - (d_weights * weights).sum(axis=-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
+    d_weights = d_mixed @ _turned(v)
+    d_weights -= _row_sums(d_weights * weights)
+    d_weights *= weights
+    d_scores = np.multiply(d_weights, np.float32(WIDTH ** -0.5), out=d_weights)
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ d_mixed
     d_x = _times(d_k, p["key"].T) + _times(d_v, p["value"].T)
     d_x[:, HALF:] += _times(error, p["out"].T) + _times(d_q, p["query"].T)
-    grads = {"bias": error.sum(axis=(0, 1)), "place": d_x.sum(axis=0), "token": np.zeros_like(p["token"])}
+    grads = {"bias": np.ones(len(flat), flat.dtype) @ flat, "place": d_x.sum(axis=0)}
     for name, values, d in (("out", late, error), ("mixed", mixed, error), ("query", late, d_q), ("key", x, d_k), ("value", x, d_v)):
         grads[name] = values.reshape(-1, WIDTH).T @ d.reshape(-1, d.shape[-1])
-    np.add.at(grads["token"], ids.ravel(), d_x.reshape(-1, WIDTH))
-    return float(loss), grads
+    return float(loss), grads, d_x.reshape(-1, WIDTH)
+
+
+def _gradients(p: dict[str, np.ndarray], ids: np.ndarray, opening: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+    loss, grads, read = _layer_gradients(p, ids, opening, targets)
+    return loss, grads | {"token": _sums_by_id(ids.ravel(), read, len(p["token"]))}
 
 
 def subword_classes(counts: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
@@ -138,6 +172,22 @@ def leading_rows(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return rows
 
 
+class Descent:
+    """Adam steps on parameters, in place."""
+
+    def __init__(self, p: dict[str, np.ndarray]):
+        self.p, self.steps = p, 0
+        self.mean, self.square = ({name: np.zeros_like(v) for name, v in p.items()} for _ in range(2))
+
+    def step(self, grads: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, g in grads.items():
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.p[name] -= (rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
 def train_attention(batches: Iterable[np.ndarray], steps: int, counts: np.ndarray, classes: np.ndarray, rate: float = 0.01) -> dict[str, np.ndarray]:
     """Parameters learned from ``steps`` batches of windows of ``2 * HALF + 1`` subwords.
 
@@ -150,18 +200,79 @@ def train_attention(batches: Iterable[np.ndarray], steps: int, counts: np.ndarra
     shapes = {"token": (len(seen) + 1, WIDTH), "place": (2 * HALF, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
               "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "mixed": (WIDTH, CLASSES), "bias": (CLASSES,)}
     p = {name: (rng.normal(size=shape) * (0 if name == "bias" else 0.2)).astype(np.float32) for name, shape in shapes.items()}
-    mean, square = ({name: np.zeros_like(v) for name, v in p.items()} for _ in range(2))
+    descent = Descent(p)
     for step, windows in enumerate(batches, 1):
         _, grads = _gradients(p, code[windows[:, :-1]], np.arange(len(windows)) % 16 == 0, classes[windows[:, HALF + 1:]])
-        now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-        for name, g in grads.items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            p[name] -= (now * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        descent.step(grads, rate * min(1.0, 2 * (1 - step / (steps + 1))))
     p["token"] = p["token"][code]
     return p
 
 
+def learn_stream(p: dict[str, np.ndarray], code: np.ndarray, classes: np.ndarray, streams: Iterable[np.ndarray],
+                 rate: float = 0.002) -> tuple[np.ndarray, int]:
+    """Go on training ``p`` in place on every subword of ``streams``, each predicted once.
+
+    ``code`` has each subword's row of ``p["token"]``.  Returns how often each
+    row was read, and the number of windows.
+    """
+    descent, read, seen = Descent(p), np.zeros(len(p["token"]), np.int64), 0
+    for stream in streams:
+        around = np.concatenate([np.full(HALF + 1, END), stream, np.full(HALF, END)])
+        count = -(-len(stream) // HALF)
+        ids = np.lib.stride_tricks.sliding_window_view(code[around], 2 * HALF)[::HALF][:count]
+        goals = classes[around[HALF + 1:]][:count * HALF].reshape(-1, HALF)
+        for begin in range(0, count, BATCH * BATCHES_A_STEP):
+            step_ids, step_goals = (x[begin:begin + BATCH * BATCHES_A_STEP] for x in (ids, goals))
+            total, errors = dict.fromkeys(p, np.float32(0)), []
+            for at in range(0, len(step_ids), BATCH):
+                goal = step_goals[at:at + BATCH]
+                _, grads, error = _layer_gradients(p, step_ids[at:at + BATCH], np.arange(len(goal)) % 16 == 0, goal)
+                share = np.float32(len(goal) / len(step_ids))
+                total |= {name: total[name] + g * share for name, g in grads.items()}
+                errors.append(error * share)
+            total["token"] = _sums_by_id(step_ids.ravel(), np.concatenate(errors), len(read))
+            # A short last step moves the weights less.
+            descent.step(total, rate * len(step_ids) / (BATCH * BATCHES_A_STEP))
+            read += np.bincount(step_ids.ravel(), minlength=len(read))
+        seen += count
+    return read, seen
+
+
+def learn_all_texts(known: DataFrame, parameters: dict[str, np.ndarray], counts: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
+    """``parameters`` after training on every subword of all texts.
+
+    Every task starts from ``parameters`` and learns from its texts.  The
+    results are averaged: embeddings by how often a task read them, other
+    weights by its number of windows.
+    """
+    seen = np.flatnonzero(counts)
+    code = np.zeros(VOCABULARY, np.int64)
+    code[seen] = np.arange(len(seen))
+    start = parameters | {"token": parameters["token"][seen]}
+    shared = known.sparkSession.sparkContext.broadcast((start, code, classes))
+    columns = [f"w{i}" for i in range(WIDTH)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, code, classes = shared.value
+        p = {name: values.copy() for name, values in start.items()}
+        read, windows = learn_stream(p, code, classes, (_stream(batch.column(0))[0] for batch in batches))
+        rows = np.concatenate([values.reshape(-1, WIDTH) for values in p.values()]).astype(np.float64)
+        weight = np.concatenate([read, np.full(len(rows) - len(read), windows)])
+        used = np.flatnonzero(weight)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weight[used]), *(pa.array(c) for c in (rows[used] * weight[used, None]).T)],
+                                         ["row", "weight", *columns])
+
+    found = (known.select("ids").mapInArrow(run, "row long, weight long, " + ", ".join(f"{c} double" for c in columns))
+             .groupBy("row").agg(*((F.sum(c) / F.sum("weight")).alias(c) for c in columns)).toArrow())
+    rows = np.concatenate([values.reshape(-1, WIDTH) for values in start.values()])
+    rows[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in columns], axis=1)
+    ends = np.cumsum([values.size // WIDTH for values in start.values()])
+    learned = {name: part.reshape(start[name].shape) for name, part in zip(start, np.split(rows, ends[:-1]))}
+    token = parameters["token"].copy()
+    token[seen] = learned["token"]
+    return learned | {"token": token}
+
+
 def pair_keys(rows: np.ndarray, stream: np.ndarray) -> np.ndarray:
     """(row of the subword before, subword) of each place of a stream in which every text follows an ``END``."""
     return rows[stream[:-1]] * VOCABULARY + stream[1:]
@@ -236,10 +347,10 @@ def score_texts(model: Model, stream: np.ndarray, first: np.ndarray) -> np.ndarr
     wanted = model.classes[stream]
     total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), model.shares[model.rows[before[HALF:]], stream], len(sizes))
     scorer = Scorer(model.parameters)
-    for at in range(0, len(text), 512):
-        begin, owner = start[at:at + 512], text[at:at + 512]
+    for at in range(0, len(text), BATCH):
+        begin, owner = start[at:at + BATCH], text[at:at + BATCH]
         place = begin[:, None] + np.arange(2 * HALF)
-        chances = scorer.chances(before[np.minimum(place, len(before) - 1)], number[at:at + 512] == 0)
+        chances = scorer.chances(before[np.minimum(place, len(before) - 1)], number[at:at + BATCH] == 0)
         inside = place[:, :HALF] < first[owner + 1][:, None]
         goal = wanted[np.minimum(place[:, :HALF], len(stream) - 1)]
         chosen = np.take_along_axis(chances, goal[..., None], axis=2)[..., 0]
@@ -407,6 +518,7 @@ def score_documents(docs: DataFrame, learn: Column, ranks_path: str, id_col: str
     stored = packed.count()
     steps = max(LEAST_STEPS, stored) if stored else 0
     parameters = train_attention(_batches(packed, steps), steps, counts, classes)
+    parameters = learn_all_texts(known, parameters, counts, classes)
     counts = _stream_counts(known, (CLASSES + LEADERS) * VOCABULARY, partial(pair_keys, leads))
     shares = class_shares(classes, counts.reshape(-1, VOCABULARY))
     shared = spark.sparkContext.broadcast((Model(parameters, classes, leads, shares), top_keys, top_counts))

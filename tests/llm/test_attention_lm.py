@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from seatwise.llm import attention_lm
-from seatwise.llm.attention_lm import (CLASSES, END, HALF, VOCABULARY, Model, class_shares, leading_rows, lm_score_report, score_texts,
-                                       subword_classes, train_attention, training_windows)
+from seatwise.llm.attention_lm import (CLASSES, END, HALF, VOCABULARY, Model, class_shares, leading_rows, learn_all_texts, learn_stream,
+                                       lm_score_report, score_texts, subword_classes, train_attention, training_windows)
 
 
 def small_model(texts, steps, batch):
@@ -96,6 +96,38 @@ def test_every_learning_text_reaches_the_attention_layer(spark, save, monkeypatc
     assert found["seen"] == found["counted"] and len(found["seen"]) > 5
 
 
+def test_every_subword_is_learned_from_once(monkeypatch):
+    texts, goals = [[5] * 9001, [6] * 40, [], [7] * 3000], np.zeros(CLASSES, int)
+    classes = np.arange(VOCABULARY) % CLASSES
+    parameters = train_attention([], 0, np.ones(VOCABULARY), classes)
+    gradients = attention_lm._layer_gradients
+
+    def look(p, ids, opening, targets):
+        goals[:] += np.bincount(targets.ravel(), minlength=CLASSES)
+        return gradients(p, ids, opening, targets)
+
+    monkeypatch.setattr(attention_lm, "_layer_gradients", look)
+    streams = [np.array([*text, END]) for text in texts]
+    read, windows = learn_stream({k: v.copy() for k, v in parameters.items()}, np.arange(VOCABULARY), classes, streams)
+    assert goals[5:8].tolist() == [9001, 40, 3000]
+    assert windows == sum(-(-len(s) // HALF) for s in streams) and read.sum() == windows * 2 * HALF
+
+
+def test_texts_beyond_the_first_windows_change_the_model(spark):
+    texts = [[5, 6] * 3000, [7, 8] * 3000, [9] * 3000, []]
+    known = spark.createDataFrame([(text,) for text in texts], "ids array<int>").repartition(3)
+    counts = np.bincount(np.concatenate([*texts, [END]]).astype(int), minlength=VOCABULARY)
+    classes = np.arange(VOCABULARY) % CLASSES
+    start = train_attention([], 0, counts, classes)
+    learned = learn_all_texts(known, start, counts, classes)
+    assert {name: v.shape for name, v in learned.items()} == {name: v.shape for name, v in start.items()}
+    changed = np.flatnonzero((learned["token"] != start["token"]).any(axis=1))
+    assert set(changed) == {5, 6, 7, 8, 9, END}
+    ids, goals = np.tile([7, 8], (4, HALF)), np.tile(classes[[7, 8]], (4, HALF // 2))
+    before, after = (attention_lm._gradients(p, ids, np.zeros(4, bool), goals)[0] for p in (start, learned))
+    assert after < before
+
+
 def test_long_white_space_is_encoded(spark, tokenizer_dir):
     texts = [" " * 1_500_000, "a" + "\n" * 1_200_000 + "b", "one  two\n\n three"]
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
