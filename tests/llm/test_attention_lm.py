@@ -126,6 +126,8 @@ def test_texts_beyond_the_first_windows_change_the_model(spark):
     ids, goals = np.tile([7, 8], (4, HALF)), np.tile(classes[[7, 8]], (4, HALF // 2))
     before, after = (attention_lm._gradients(p, ids, np.zeros(4, bool), goals)[0] for p in (start, learned))
     assert after < before
+    unchanged = learn_all_texts(known.limit(0), start, counts, classes)
+    assert all((unchanged[name] == start[name]).all() for name in start)
 
 
 def test_long_white_space_is_encoded(spark, tokenizer_dir):
