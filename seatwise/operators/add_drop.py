Read requests once per term and keep their arrival (enrollment_periods)

Symptom: enrollment_periods reads 95 million rows to settle 3.2 million request lines.
Evidence: each wave of terms scans all stored requests four times, the raw feed is parsed again for arrival times, and an unused grade feed is loaded.
Fix: large joins leave stored requests in order of term, so a wave skips the pages of other terms; requests carry their arrival; grades are applied when asked for; seat demand per offering is stored once per wave.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2138 -> 2026 s, shuffle 4.76 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 8.72 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 9196 -> 8230 s, shuffle 38.60 -> 32.39 GB, spill 2.26 -> 0.08 GB, read 54.57 -> 33.24 GB, longest task 65 -> 62 s, peak JVM execution memory of a task 1837 -> 1141 MB; with hot keys, at 1 GB of input CPU 2048 -> 2076 s, shuffle 4.76 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 8.72 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -114,7 +114,7 @@ def _presence_intervals(decided: DataFrame, stored_t: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
-def _term_waves(live: DataFrame, edges: DataFrame, offerings: DataFrame, stored: DataFrame,
+def _term_waves(requested: DataFrame, edges: DataFrame, offerings: DataFrame, stored: DataFrame,
                 terms: list[int]) -> list[list[int]]:
     """Group the feed's terms into waves that can be settled together.
 
@@ -129,7 +129,7 @@ def _term_waves(live: DataFrame, edges: DataFrame, offerings: DataFrame, stored:
     keys = ["key_course", "term_code"]
     existing = (offerings.select(*keys).unionByName(stored.select(*keys))
                 .filter(F.col("term_code").isin(terms)).distinct())
-    changeable = live.select(*keys).distinct().join(existing, keys, "left_semi")
+    changeable = requested.select(*keys).join(existing, keys, "left_semi")
     needs = (edges.filter(F.col("term_code").isin(terms))
              .select(F.col("prereq").alias("key_course"), F.col("term_code").alias("needing_term")).distinct())
     pairs = (needs.join(changeable.withColumnRenamed("term_code", "changed_term"), "key_course")
@@ -176,7 +176,7 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
 
     sid, cid = F.col("student_id"), F.col("course_id")
     req = requests.select(
-        "file_name", "line_no", "seq", "op", "is_add", "term_code", "student_id",
+        "file_name", "line_no", "received_at", "seq", "op", "is_add", "term_code", "student_id",
         F.when(F.col("is_add"), cut_trailing_spaces(cid, schemas.COURSE_ID_LEN)).otherwise(cid).alias("key_course"),
         F.when(F.col("is_add"), cut_trailing_spaces(sid, schemas.STUDENT_ID_LEN)).otherwise(sid).alias("key_student"),
         "static_reason")
@@ -189,20 +189,24 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         F.col("course_id").alias("key_course"), "term_code", F.col("student_id").alias("key_student"), "grade")
     stored_flags = stored.select(*KEY, F.lit(True).alias("stored_present"),
                                  F.col("grade").isNotNull().alias("stored_graded"))
-    req = (req.join(offerings, ["key_course", "term_code"], "left")
+    # Large joins sort rows by their keys.  With the term first, requests of a term stand
+    # together in the stored files, and each wave below reads little more than its own terms.
+    req = (req.join(offerings, ["term_code", "key_course"], "left")
            .join(known, "key_student", "left")
-           .join(stored_flags, KEY, "left")
+           .join(stored_flags, ["term_code", "key_course", "key_student"], "left")
            .fillna(False, subset=["has_offering", "has_student", "stored_present", "stored_graded"]))
     req = materialize(req)
 
     live = req.filter(F.col("static_reason").isNull())
+    requested = materialize(live.groupBy("key_course", "term_code").agg(
+        F.max(F.col("has_offering") | F.col("stored_present")).alias("exists")))
     edges = tables.prerequisites.select(
         "prereq", F.col("course_id").alias("key_course"), "term_code").distinct()
     # Terms in which requests can change or need something.  Those of the
     # catalog at most; mistyped terms are settled with the first wave.
     with_edges = edges.select("term_code").distinct().withColumn("has_edges", F.lit(True))
-    terms = [r["term_code"] for r in live.join(with_edges, "term_code", "left")
-             .filter(F.col("has_offering") | F.col("stored_present") | F.col("has_edges"))
+    terms = [r["term_code"] for r in requested.join(with_edges, "term_code", "left")
+             .filter(F.col("exists") | F.col("has_edges"))
              .select("term_code").distinct().orderBy("term_code").collect()]
 
     qualifying = F.col("grade").isNull() | (F.col("grade") >= schemas.PASS_GRADE)
@@ -218,7 +222,7 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
     event_columns = ["seq", *KEY, "is_add", "capacity", "stored_present", "stored_graded"]
     decided_parts = []
     interval_parts = []
-    for number, wave in enumerate(_term_waves(live, edges, offerings, stored, terms) or [[]]):
+    for number, wave in enumerate(_term_waves(requested, edges, offerings, stored, terms) or [[]]):
         in_wave = F.col("term_code").isin(wave)
         reqs_t = live.filter(in_wave | ~F.col("term_code").isin(terms) if number == 0 else in_wave)
         adds = reqs_t.filter(F.col("is_add"))
@@ -250,6 +254,7 @@ def apply_add_drop(tables: Tables, lines: DataFrame, seq_offset: int = 0) -> Add
         load = (c0.join(n_adds, ["key_course", "term_code"], "full_outer")
                 .select("key_course", "term_code", F.coalesce(F.col("c0"), F.lit(0)).alias("c0"),
                         F.coalesce(F.col("n_adds"), F.lit(0)).alias("n_adds"), F.coalesce(F.col("asked"), F.lit(0)).alias("asked")))
+        load = materialize(load)  # Requests that the limit binds and all others both need it.
         sized = events.join(load, ["key_course", "term_code"], "left").fillna(0, subset=["c0", "n_adds", "asked"])
         binds = (F.col("capacity").isNotNull() & (F.col("asked") > 0)
                  & (F.col("c0") + F.col("n_adds") > F.col("capacity")))

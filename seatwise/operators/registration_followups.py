@@ -18,7 +18,7 @@ from seatwise.sources.feeds import with_arrival
 def _by_enrollment_key(requests: DataFrame) -> DataFrame:
     """Requests under the ids that an enrollment stores."""
     return requests.select(F.col("key_course").alias("course_id"), "term_code", F.col("key_student").alias("student_id"),
-                           "file_name", "line_no", "seq", "is_add", "status", "reason")
+                           "file_name", "line_no", "received_at", "seq", "is_add", "status", "reason")
 
 
 def enrollment_periods(run: AddDropRun, enrollments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def waitlist_offers(run: AddDropRun, enrollments: DataFrame, lines: DataFrame) -
                .groupBy(*ENROLLMENT_KEY).agg(F.max("seq").alias("settled_seq")))
     waiting = (refused.join(settled, ENROLLMENT_KEY, "left")
                .where(F.col("settled_seq").isNull() | (F.col("seq") > F.col("settled_seq")))
-               .groupBy(*ENROLLMENT_KEY).agg(F.min(F.struct("seq", "file_name", "line_no")).alias("first"))
+               .groupBy(*ENROLLMENT_KEY).agg(F.min(F.struct("seq", "file_name", "line_no", "received_at")).alias("first"))
                .select(*ENROLLMENT_KEY, "first.*"))
     waiting = materialize(with_arrival(waiting, lines))
     lacking = missing_prerequisites(waiting, run.tables.prerequisites, enrollments)

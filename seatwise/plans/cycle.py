@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,12 @@ def _grades_step(spark: SparkSession, root: str, requests_dir: str):
 class SettledCycle:
     requests: AddDropRun       # on the catalog that the catalog feed left
     request_lines: DataFrame
-    graded: DataFrame          # enrollments after the grade feed
+    grade_lines: DataFrame
+
+    @cached_property
+    def graded(self) -> DataFrame:
+        """Enrollments after the grade feed, which is read only for jobs that ask for them."""
+        return apply_grades(self.requests.tables.enrollments, self.grade_lines).enrollments
 
 
 def settle_cycle(spark: SparkSession, root: str) -> SettledCycle:
@@ -99,9 +105,7 @@ def settle_cycle(spark: SparkSession, root: str) -> SettledCycle:
     catalog = load_catalog(load_tables(spark, root), feeds.read_feed(spark, root, "course_feed")).tables
     catalog = catalog.with_(course_offerings=materialize(catalog.course_offerings), prerequisites=materialize(catalog.prerequisites))
     lines = feeds.read_feed(spark, root, "add_drop_feed")
-    run = apply_add_drop(catalog, lines)
-    graded = apply_grades(run.tables.enrollments, feeds.read_feed(spark, root, "grade_feed")).enrollments
-    return SettledCycle(run, lines, graded)
+    return SettledCycle(apply_add_drop(catalog, lines), lines, feeds.read_feed(spark, root, "grade_feed"))
 
 
 # --- all-or-nothing and change feed ----------------------------------------

@@ -159,7 +159,12 @@ def readable_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_arrival(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add when each row's feed line landed (``received_at``)."""
+    """Add when each row's feed line landed (``received_at``).
+
+    Rows that have it already need no line; those without a place in a file are dropped either way.
+    """
+    if "received_at" in rows.columns:
+        return rows.dropna(subset=["file_name", "line_no"])
     return rows.join(lines.select("file_name", "line_no", "received_at"), ["file_name", "line_no"])
 
 
