Go through judged requests once for the waiting list (waitlist_offers)

Symptom: waitlist_offers reads 113 million rows for 3.2 million request lines.
Evidence: outcomes are joined to all requests once to find refusals and once more to find what settles them, and the waiting list is built again just to count seats.
Fix: refusals and what settles them are stored in one pass; seats are counted per offering without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3070 -> 2957 s, shuffle 7.84 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 10.18 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 14043 -> 12453 s, shuffle 58.80 -> 48.46 GB, spill 2.01 -> 0.10 GB, read 65.02 -> 43.08 GB, longest task 82 -> 71 s, peak JVM execution memory of a task 3288 -> 1141 MB; with hot keys, at 1 GB of input CPU 3247 -> 2733 s, shuffle 7.84 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 10.18 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -45,9 +45,11 @@ def waitlist_offers(run: AddDropRun, enrollments: DataFrame, lines: DataFrame) -
     waits from the first add refused for lack of seats since they last got the
     seat or asked to drop it.  Those who lack a prerequisite are left out.
     """
-    requests = _by_enrollment_key(run.requests)
-    refused = requests.where(F.col("reason") == "OVER_CAPACITY")
-    settled = (requests.where(~F.col("is_add") | (F.col("status") == "applied"))
+    settles = ~F.col("is_add") | (F.col("status") == "applied")
+    requests = materialize(_by_enrollment_key(run.requests).where((F.col("reason") == "OVER_CAPACITY") | settles)
+                           .withColumn("settles", settles).drop("is_add", "status", "reason"))
+    refused = requests.where(~F.col("settles"))
+    settled = (requests.where("settles")
                .groupBy(*ENROLLMENT_KEY).agg(F.max("seq").alias("settled_seq")))
     waiting = (refused.join(settled, ENROLLMENT_KEY, "left")
                .where(F.col("settled_seq").isNull() | (F.col("seq") > F.col("settled_seq")))
@@ -57,8 +59,7 @@ def waitlist_offers(run: AddDropRun, enrollments: DataFrame, lines: DataFrame) -
     lacking = missing_prerequisites(waiting, run.tables.prerequisites, enrollments)
     queue = materialize(waiting.join(lacking, ENROLLMENT_KEY, "left_anti"))
     queue = with_running(queue, OFFERING_KEY, "seq", {"position": F.lit(1)})
-    seated = (enrollments.join(queue.select(*OFFERING_KEY).distinct(), OFFERING_KEY, "left_semi")
-              .groupBy(*OFFERING_KEY).agg(F.count(F.lit(1)).alias("seated")))
+    seated = enrollments.groupBy(*OFFERING_KEY).agg(F.count(F.lit(1)).alias("seated"))
     seats = run.tables.course_offerings.select(*OFFERING_KEY, "capacity").join(seated, OFFERING_KEY, "left")
     return queue.join(seats, OFFERING_KEY, "left").select(
         *ENROLLMENT_KEY, F.col("received_at").alias("waiting_since"), "position",

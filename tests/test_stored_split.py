@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.operators import add_drop
-from seatwise.operators.add_drop import apply_add_drop
-from seatwise.operators.registration_followups import enrollment_periods
+from seatwise.operators.add_drop import AddDropRun, apply_add_drop
+from seatwise.operators.registration_followups import enrollment_periods, waitlist_offers
 from seatwise.plans import cycle, jobs
 from seatwise.sources.feeds import parse_add_drop_lines, stored_split, with_arrival
 from seatwise.sources.tables import empty_tables
@@ -96,3 +96,16 @@ def test_large_joins_leave_requests_stored_by_term(spark, monkeypatch):
     requests = next(rows for rows in stored if "static_reason" in rows.columns)
     for terms in requests.select("term_code").rdd.map(lambda r: r.term_code).glom().collect():
         assert terms == sorted(terms)
+
+
+def test_waiting_list_goes_through_requests_once(spark):
+    # Made-up requests: s is refused twice, t is refused and then asks to drop.
+    rows = [("s", 1, True, "OVER_CAPACITY"), ("t", 2, True, "OVER_CAPACITY"), ("s", 3, True, "OVER_CAPACITY"), ("t", 4, False, "NOT_FOUND")]
+    requests = spark.createDataFrame(rows, "key_student string, seq long, is_add boolean, reason string").selectExpr(
+        "'MATH 100' key_course", "202601 term_code", "*", "'rejected' status", "'f' file_name", "seq line_no", "timestamp'2026-01-01' received_at")
+    read = spark.sparkContext.accumulator(0)
+    requests = spark.createDataFrame(requests.rdd.map(lambda row: read.add(1) or row), requests.schema)
+    tables = _with_offerings(spark)
+    offers = waitlist_offers(AddDropRun(tables, None, None, requests), tables.enrollments, _lines(spark)).collect()
+    assert [(r.student_id, r.position, r.offered) for r in offers] == [("s", 1, True)]
+    assert read.value == len(rows)
