@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.functions.fields import cut_trailing_spaces, too_long
+from seatwise.session import materialize
 from seatwise.sources.feeds import parse_course_lines, stored_split
 from seatwise.sources.tables import Tables
 
@@ -77,6 +78,7 @@ def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
                   F.col("row_reason"),
                   F.when(F.col("first_seq").isNull() | (F.col("seq") != F.col("first_seq")),
                          F.lit("DUPLICATE_KEY")))))
+    judged = materialize(judged)
 
     accepted = judged.filter(F.col("reason").isNull())
     new_offerings = accepted.select(
@@ -84,7 +86,7 @@ def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
         F.col("key_instructor").alias("instructor"), "capacity")
     offerings_after = tables.course_offerings.unionByName(new_offerings)
 
-    new_courses = (lines_judged.select(F.col("key_course").alias("course_id"))
+    new_courses = (judged.select(F.col("key_course").alias("course_id"))
                    .filter(F.char_length("course_id") <= schemas.COURSE_ID_LEN)
                    .distinct()
                    .join(tables.courses, "course_id", "left_anti"))
@@ -119,6 +121,7 @@ def load_catalog(tables: Tables, lines: DataFrame) -> CatalogLoad:
                  F.when(F.col("first").isNull()
                         | (F.col("first.seq") != F.col("seq")) | (F.col("first.item") != F.col("item")),
                         F.lit("DUPLICATE_KEY")))))
+    items = materialize(items.select("file_name", "line_no", "item", *edge_key, "reason"))
     new_edges = items.filter(F.col("reason").isNull()).select(
         F.col("key_prereq").alias("prereq"), F.col("key_course").alias("course_id"), "term_code")
     prerequisites_after = tables.prerequisites.unionByName(new_edges)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.fields import is_null_word
+from seatwise.session import materialize
 from seatwise.sources.feeds import parse_grade_lines, stored_split
 
 ENROLLMENT_KEY = ["course_id", "term_code", "student_id"]
@@ -58,7 +59,9 @@ def apply_grades(enrollments: DataFrame, lines: DataFrame, seq_offset: int = 0)
     cut_rows = lines.filter("cut_off").select(
         "file_name", "line_no", F.lit(None).cast("bigint").alias("seq"), F.lit("rejected").alias("status"),
         F.when(F.col("n_fields") < 4, F.lit("SHORT_LINE")).otherwise(F.lit("AFTER_SHORT_LINE")).alias("reason"))
-    judged = judge_grade_lines(parse_grade_lines(lines, seq_offset), enrollments)
+    # Enrollments and outcomes both come from the judged lines.
+    judged = materialize(judge_grade_lines(parse_grade_lines(lines, seq_offset), enrollments)
+                         .select("file_name", "line_no", "seq", *ENROLLMENT_KEY, "grade", "status", "reason"))
     outcomes = cut_rows.unionByName(judged.select("file_name", "line_no", "seq", "status", "reason"))
     return GradeLoad(enrollments=apply_grade_updates(enrollments, judged), outcomes=outcomes)
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from seatwise.operators import add_drop
 from seatwise.operators.add_drop import AddDropRun, apply_add_drop
+from seatwise.operators.catalog import load_catalog
+from seatwise.operators.grades import apply_grades
 from seatwise.operators.registration_followups import enrollment_periods, waitlist_offers
 from seatwise.plans import cycle, jobs
 from seatwise.sources.feeds import parse_add_drop_lines, stored_split, with_arrival
@@ -109,3 +111,10 @@ def test_waiting_list_goes_through_requests_once(spark):
     offers = waitlist_offers(AddDropRun(tables, None, None, requests), tables.enrollments, _lines(spark)).collect()
     assert [(r.student_id, r.position, r.offered) for r in offers] == [("s", 1, True)]
     assert read.value == len(rows)
+
+
+def test_loads_judge_lines_once_for_tables_and_log(spark):
+    tables, lines = empty_tables(spark), _lines(spark)
+    for load in (load_catalog(tables, lines), apply_grades(tables.enrollments, lines)):
+        # Only lines after the end of their file are still looked up.
+        assert load.outcomes._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
